@@ -15,12 +15,21 @@ from pyspark.sql import types as T
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The cluster's shared folder, from the session's checkpoint setting."""
-    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    """The cluster's shared folder, from the session's checkpoint setting.
+
+    When only the ``spark.checkpoint.dir`` setting is present, the context is
+    pointed at it so that ``DataFrame.checkpoint`` writes there too.
+    """
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
+        conf = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
+        if not conf:
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
+            )
+        sc.setCheckpointDir(conf)
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 
