@@ -55,18 +55,19 @@ def _rate(num: str) -> Column:
     return round_half_away(percent(F.col(num), F.col("session_count")), 1)
 
 
-def funnel_metrics_from_partials(page_parts: DataFrame, pages: DataFrame,
+def funnel_metrics_from_partials(page_parts: DataFrame, pages: DataFrame, *keys: str,
                                  max_rows: int = DEFAULT_RULES.broadcast_rows) -> DataFrame:
     """Funnel metrics from per-page partials and the clean pages.
 
-    A page matching k clean rows counts k times, as a row-level join would;
-    unmatched and NULL pages form groups with NULL step and label.
+    ``keys`` are extra leading group columns of the partials (an event day,
+    say). A page matching k clean rows counts k times, as a row-level join
+    would; unmatched and NULL pages form groups with NULL step and label.
     """
     dim = bounded_broadcast(pages.select("page", "funnel_step", "step_name"), max_rows)
     joined = page_parts.join(dim, on="page", how="left")
-    merged = merge_partials(joined, "page", "funnel_step", "step_name")
+    merged = merge_partials(joined, *keys, "page", "funnel_step", "step_name")
     return merged.select(
-        "page", "funnel_step", "step_name",
+        *keys, "page", "funnel_step", "step_name",
         F.col("session_count").cast("bigint").alias("session_count"),
         _mean("duration_sum", "duration_n").alias("avg_duration_sec"),
         F.col("cta_clicks").cast("bigint").alias("cta_clicks"),
@@ -83,7 +84,7 @@ def in_funnel_order(df: DataFrame) -> DataFrame:
 def funnel_metrics(silver: DataFrame, pages: DataFrame,
                    max_rows: int = DEFAULT_RULES.broadcast_rows) -> DataFrame:
     """Sessions, mean duration, CTA clicks, conversions and conversion rate per visited page."""
-    return in_funnel_order(funnel_metrics_from_partials(partials(silver, "page"), pages, max_rows))
+    return in_funnel_order(funnel_metrics_from_partials(partials(silver, "page"), pages, max_rows=max_rows))
 
 
 def device_metrics_from_partials(device_parts: DataFrame, *keys: str) -> DataFrame:
