@@ -63,6 +63,12 @@ def path_counts(raw: DataFrame, pages: DataFrame, *keys: str, rules: Rules = DEF
                 max_rows: int = DEFAULT_RULES.broadcast_rows) -> DataFrame:
     """Indicator counts per (keys, page), with the orphaned silver rows of each path."""
     per_path = raw.groupBy(*keys, "page").agg(*indicator_counts(raw, rules))
+    return orphan_counts(per_path, pages, max_rows)
+
+
+def orphan_counts(per_path: DataFrame, pages: DataFrame,
+                  max_rows: int = DEFAULT_RULES.broadcast_rows) -> DataFrame:
+    """Add the orphaned silver rows of each path to indicator counts per path."""
     known = bounded_broadcast(clean_page_paths(pages), max_rows)
     return (per_path.join(known, on="page", how="left")
             .withColumn("orphans", F.when(F.col("_known").isNull(), F.col("silver_rows")).otherwise(F.lit(0)))
@@ -84,7 +90,12 @@ def _rates(*keys: str) -> list[Column]:
 
 def quality_report(raw: DataFrame, pages: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The four-line report: three bronze checks and the silver orphan rate, as (dq_check, pct)."""
-    totals = path_counts(raw, pages, rules=rules).agg(*_rates())
+    return report_from_counts(path_counts(raw, pages, rules=rules))
+
+
+def report_from_counts(counts: DataFrame) -> DataFrame:
+    """The four-line report from indicator and orphan counts (per path or any finer grain)."""
+    totals = counts.agg(*_rates())
     return labelled_rows(totals, [
         (NULL_SESSION_ID, F.col("null_session_id_pct")),
         (INVALID_DURATION, F.col("invalid_duration_pct")),

@@ -29,6 +29,19 @@ RAW_SESSIONS_SCHEMA = T.StructType([
     T.StructField("country", T.StringType()),
 ])
 
+WEB_SESSIONS_SCHEMA = T.StructType([
+    *RAW_SESSIONS_SCHEMA.fields,
+    T.StructField("batch_id", T.LongType()),
+    T.StructField("received_at", T.TimestampType()),
+])
+
+FEED_SCHEMA = T.StructType([
+    T.StructField("line_no", T.LongType()),
+    T.StructField("batch_id", T.LongType()),
+    T.StructField("file_name", T.StringType()),
+    T.StructField("line", T.StringType()),
+])
+
 RAW_PAGES_SCHEMA = T.StructType([
     T.StructField("page_id", T.IntegerType()),
     T.StructField("page", T.StringType()),
