@@ -31,13 +31,15 @@ def require_keys(*keys: str) -> Column:
 
 
 def clean_sessions(raw: DataFrame, rules: Rules = DEFAULT_RULES,
-                   loaded_at: _dt.datetime | None = None) -> DataFrame:
+                   loaded_at: _dt.datetime | None = None, carry: tuple[str, ...] = ()) -> DataFrame:
     """Silver sessions from bronze sessions.
 
     Drops rows missing session_id or user_id, normalises device and country,
     masks out-of-range durations, parses the time text, flags suspiciously
     short sessions from the *raw* duration and stamps the load time. Built as
-    one select so every expression reads the raw columns.
+    one select so every expression reads the raw columns. ``carry`` names
+    extra input columns (a delivery batch, say) passed through unchanged
+    after the silver columns.
     """
     dur = F.col("duration_sec")
     return raw.where(require_keys("session_id", "user_id")).select(
@@ -49,6 +51,7 @@ def clean_sessions(raw: DataFrame, rules: Rules = DEFAULT_RULES,
         normalize_country(F.col("country"), rules.unknown_country).alias("country"),
         flag_below(dur, rules.bot_threshold).alias("is_suspicious"),
         load_stamp(loaded_at).alias("_loaded_at"),
+        *carry,
     )
 
 

@@ -122,3 +122,42 @@ def row_counts_from(raw: DataFrame, raw_pages: DataFrame, pages: DataFrame) -> D
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.select("table_name", F.col("rows").cast("bigint").alias("rows"))
+
+
+def elt_full_rebuild(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Rebuild the six layer tables from the session export and page dimension.
+
+    In order: raw_sessions and raw_pages (typed bronze copies), clean_sessions
+    and clean_pages (silver, read from the stored bronze tables, with one load
+    time for the run), then gold_funnel_metrics and gold_device_metrics read
+    from the stored silver tables. Every table is replaced at its own
+    location, so a re-run, from this session or a new one, never appends.
+    Prints the data-quality report and returns the row count of each table.
+    """
+    from funnelworks.operators.silver import clean_sessions
+    from funnelworks.sources.tables import read_raw_sessions
+
+    warehouse = warehouse or new_workspace(spark, "elt_full_rebuild")
+    loaded_at = _dt.datetime.now(_dt.timezone.utc)
+    raw = _store(read_raw_sessions(spark, data_dir), "raw_sessions", warehouse, "elt")
+    raw_pages = _store(read_raw_pages(spark, data_dir), "raw_pages", warehouse, "elt")
+    silver = _store(clean_sessions(raw, loaded_at=loaded_at), "clean_sessions", warehouse, "elt")
+    pages = _store(clean_pages(raw_pages), "clean_pages", warehouse, "elt")
+    _store(gold.funnel_metrics(silver, pages), "gold_funnel_metrics", warehouse, "elt")
+    _store(gold.device_metrics(silver), "gold_device_metrics", warehouse, "elt")
+    quality.quality_report(raw, pages).show(truncate=False)
+    return stored_row_counts(spark)
+
+
+LAYER_TABLES = ("raw_sessions", "raw_pages", "clean_sessions", "clean_pages",
+                "gold_funnel_metrics", "gold_device_metrics")
+
+
+def stored_row_counts(spark: SparkSession) -> DataFrame:
+    """Row count of each stored layer table, one row per table."""
+    counts = [spark.table(f"{NAMESPACE}.{t}").agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
+              .select(F.lit(t).alias("table_name"), "rows") for t in LAYER_TABLES]
+    out = counts[0]
+    for c in counts[1:]:
+        out = out.unionByName(c)
+    return out
