@@ -19,16 +19,20 @@ def ordered_chunks(df: DataFrame, key: str, order: list[str], chunks: int | None
     """Range-partition on (key, *order) and tag each row with its chunk number.
 
     Chunk numbers follow the range order, so a key's chunks are consecutive.
-    The tagged rows are checkpointed to the shared folder: later branches of a
-    plan would otherwise re-run the range sampling and could cut the rows at
-    different bounds. The checkpoint also survives the loss of executors.
+    The tagged rows are written as Parquet to a fresh folder under the shared
+    folder and read back: later branches of a plan would otherwise re-run the
+    range sampling and could cut the rows at different bounds. The stored
+    copy also survives the loss of executors, and columnar files read back
+    faster than a row checkpoint.
     """
-    from funnelworks.sources.storage import shared_root
+    from funnelworks.sources.storage import new_workspace
 
-    shared_root(df.sparkSession)
-    n = chunks or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tagged = df.repartitionByRange(n, key, *order).withColumn("_chunk", F.spark_partition_id())
-    return tagged.checkpoint(eager=True)
+    spark = df.sparkSession
+    n = chunks or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    path = new_workspace(spark, "ordered-chunks")
+    df.repartitionByRange(n, key, *order).withColumn("_chunk", F.spark_partition_id()) \
+        .write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def with_previous(df: DataFrame, key: str, order: list[str], values: list[str],
