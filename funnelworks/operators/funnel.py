@@ -178,11 +178,17 @@ def markov_moves(stepped: DataFrame, chunks: int | None = None) -> DataFrame:
     inner = sequence.pair_counts(rows, "user_id", ORDER, "funnel_step", chunks).select(
         F.col("from_funnel_step").cast("string").alias("from_state"),
         F.col("to_funnel_step").cast("string").alias("to_state"), "n")
-    ends = rows.groupBy("user_id").agg(
-        F.min_by("funnel_step", F.struct(*ORDER)).alias("first_step"),
-        F.max_by("funnel_step", F.struct(*ORDER)).alias("last_step"))
-    converted = stepped.groupBy("user_id").agg(F.bool_or(F.coalesce("converted", F.lit(False))).alias("conv"))
-    ends = ends.join(converted, "user_id", "left")
+    # One aggregate over all silver rows gives each user's first and last
+    # funnel row (non-funnel rows carry a NULL ordering, which min_by and
+    # max_by skip) and whether any row converted; users without funnel rows
+    # are dropped afterwards.
+    in_funnel = F.col("event_ts").isNotNull() & F.col("funnel_step").isNotNull()
+    order = F.when(in_funnel, F.struct(*ORDER))
+    ends = stepped.groupBy("user_id").agg(
+        F.min_by("funnel_step", order).alias("first_step"),
+        F.max_by("funnel_step", order).alias("last_step"),
+        F.bool_or(F.coalesce("converted", F.lit(False))).alias("conv"),
+    ).where(F.col("first_step").isNotNull())
     starts = ends.groupBy(F.lit(START).alias("from_state"),
                           F.col("first_step").cast("string").alias("to_state")).agg(F.count(F.lit(1)).alias("n"))
     exits = ends.groupBy(F.col("last_step").cast("string").alias("from_state"),
