@@ -38,6 +38,42 @@ def new_workspace(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/funnelworks/{job}-{uuid.uuid4().hex[:12]}"
 
 
+class Workspace:
+    """Working tables of one run, under the shared folder.
+
+    Tables are Parquet, so a lost executor rereads them and later steps read
+    only the columns they need. ``drop`` frees a table as soon as no later step
+    reads it; whatever is left goes when the Spark application ends, since a
+    returned DataFrame may still read it until then.
+    """
+
+    def __init__(self, spark: SparkSession, job: str):
+        self.spark = spark
+        self.path = new_workspace(spark, job)
+        self._files = spark._jvm.org.apache.hadoop.fs.Path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._made: dict[str, str] = {}
+
+    def store(self, df: DataFrame, name: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
+        """Write a table of this run once and return it as read back."""
+        path = self.folder(name)
+        df.write.partitionBy(*partition_by).parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def folder(self, name: str) -> str:
+        """A path for a table that the caller writes itself."""
+        root = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        if not self._made:
+            self._files.mkdirs(root)
+            self._files.deleteOnExit(root)
+        self._made[name] = f"{self.path}/{name}-{len(self._made)}"
+        return self._made[name]
+
+    def drop(self, *names: str) -> None:
+        """Remove tables that this run stored."""
+        for name in names:
+            self._files.delete(self.spark._jvm.org.apache.hadoop.fs.Path(self._made[name]), True)
+
+
 def ensure_namespace(spark: SparkSession, name: str, location: str | None = None) -> str:
     """Create a catalog database if missing. The session's current database is left unchanged."""
     where = f" LOCATION '{location}'" if location else ""
