@@ -76,7 +76,10 @@ class WordEncoder:
         return ids, np.diff(ends[closing], prepend=0)
 
 
-encoder = lru_cache(maxsize=2)(WordEncoder)
+@lru_cache(maxsize=2)
+def encoder(path: str) -> WordEncoder:
+    """The encoder of this Python worker, kept from task to task."""
+    return WordEncoder(path)
 
 
 def pack(ids: np.ndarray, doc_ids: np.ndarray, lengths: np.ndarray) -> bytes:
