@@ -9,10 +9,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelworks.llm import wavelet
+from funnelworks.llm import langid, simhash, wavelet
 from funnelworks.sources.storage import Workspace
 
 
@@ -30,3 +30,21 @@ def token_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     path = Workspace(spark, "tokens").folder("shards")
     wavelet.write_shards(table(spark, data_dir, "documents"), path, tokenizer_file("word_bpe_49k.json"))
     return wavelet.read_documents(spark.read.parquet(path)).select("doc_id", "start", "n_tokens", "ids_crc32")
+
+
+def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group documents whose SimHash fingerprints over three-word shingles are linked at up to 3 bits."""
+    groups = simhash.near_duplicates(table(spark, data_dir, "documents"), Workspace(spark, "simhash"), shingle=3, distance=3)
+    return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def held_out() -> Column:
+    """True for the third of documents that language models never learn from."""
+    return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict every document's language with a model learned from two thirds of the labelled ones."""
+    docs = table(spark, data_dir, "documents")
+    model = langid.train(docs.where(~held_out()), tokenizer_file("piece_bpe_32k.model"))
+    return langid.identify(docs, model).select("doc_id", held_out().alias("held_out"), "lang_pred", "score")

@@ -39,33 +39,55 @@ SHARD_SCHEMA = "part int, seq int, n_docs int, n_tokens long, data binary"
 class WordEncoder:
     """Token ids of whole texts, encoding each distinct word once.
 
-    Right for tokenizers that never join characters across white space, as
-    those that drop it. Words already met are remembered up to ``memo`` of
-    them; then the memory starts afresh.
+    For tokenizers that ignore case, drop white space and never join letters to
+    . , : ; ! or ?; others are refused. Up to ``memo`` words are remembered, by a
+    64-bit hash; then the memory starts afresh.
     """
 
-    def __init__(self, path: str, memo: int = 800_000):
+    def __init__(self, path: str, memo: int = 3_000_000):
         self.tokenizer = Tokenizer.from_file(path)
         self.memo = memo
         self.forget()
+        if [i for ids in self._encode(["ab", ".", "c"]) for i in ids] != self._whole([" Ab.C "])[0]:
+            raise ValueError(f"{path} depends on case or on how words and marks are joined")
+
+    def _whole(self, texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _encode(self, words: list[str]) -> list[list[int]]:
+        """Ids of each word. Lower-case ASCII letters need no normalising, so they go straight to the merges."""
+        plain = [w.isascii() and w.isalpha() for w in words]
+        others = iter(self._whole([w for w, p in zip(words, plain) if not p]))
+        merge = self.tokenizer.model.tokenize
+        return [[t.id for t in merge(w)] if p else next(others) for w, p in zip(words, plain)]
 
     def forget(self) -> None:
-        self.slots: dict[bytes, int] = {}
+        self.keys, self.slots = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         self.ids, self.ends = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
-    def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
-        """All ids, each text closed by ``end_id``, and the number of ids per text."""
-        words = W.split(texts)
-        which, distinct = words.dictionary()
-        if len(self.slots) > self.memo:
+    def _slots(self, words: W.Words, keys: np.ndarray, first: np.ndarray) -> np.ndarray:
+        """Where each distinct word's ids stand in the pool, encoding those not met before."""
+        if len(self.keys) > self.memo:
             self.forget()
-        new = [w for w in distinct if w not in self.slots]
-        if new:
-            found = [e.ids for e in self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)]
-            self.slots.update(zip(new, range(len(self.slots), len(self.slots) + len(new))))
+        at = np.searchsorted(self.keys, keys)
+        known = np.append(self.keys, np.uint64(0))[at] == keys
+        known[at == len(self.keys)] = False
+        slot = np.append(self.slots, -1)[at]
+        new = np.flatnonzero(~known)
+        if len(new):
+            found = self._encode(words.strings(first[new]))
+            slot[new] = np.arange(len(self.keys), len(self.keys) + len(new))
             self.ids = np.concatenate([self.ids, np.fromiter((i for x in found for i in x), np.uint32)])
             self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(np.fromiter(map(len, found), np.int64))])
-        slot = np.fromiter(map(self.slots.__getitem__, distinct), np.int64, len(distinct))
+            new = new[np.argsort(keys[new])]
+            self.keys, self.slots = np.insert(self.keys, at[new], keys[new]), np.insert(self.slots, at[new], slot[new])
+        return slot
+
+    def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """All ids, each text closed by ``end_id``, and the number of ids per text."""
+        words = W.split(texts).folded()
+        keys, first, which = W.distinct(words.hashes())
+        slot = self._slots(words, keys, first)
         start, size = self.ends[slot][which], (self.ends[slot + 1] - self.ends[slot])[which]
         # Each text's closing id stands as one more word of length 1, taken from the end of the pool.
         pool = np.append(self.ids, np.uint32(end_id))

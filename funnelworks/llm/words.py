@@ -16,6 +16,12 @@ import pyarrow.compute as pc
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
 
+LETTER = np.zeros(256, bool)
+LETTER[[*range(ord("A"), ord("Z") + 1), *range(ord("a"), ord("z") + 1)]] = True
+MARK = np.zeros(256, bool)
+MARK[[ord(c) for c in ".,:;!?"]] = True
+FOLD = np.frombuffer(bytes(range(256)).lower(), np.uint8)
+
 # Odd constants of the 64-bit finaliser that spreads every input bit (SplitMix64).
 MIX_A, MIX_B = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -49,6 +55,7 @@ class Words:
     start: np.ndarray
     end: np.ndarray
     first: np.ndarray
+    bounds: np.ndarray  # first byte of each text, and the end of the last
 
     def counts(self) -> np.ndarray:
         return np.diff(self.first)
@@ -72,13 +79,31 @@ class Words:
             rows = rows[length[rows] > at]
         return out
 
-    def dictionary(self) -> tuple[np.ndarray, list[bytes]]:
-        """The distinct words, and for every word the index of its own among them."""
-        offsets = np.concatenate([[0], np.cumsum(self.end - self.start)]).astype(np.int64)
-        letters = self.data[~SPACE[self.data]]
-        packed = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(self.start), [None, pa.py_buffer(offsets), pa.py_buffer(letters)])
-        coded = packed.dictionary_encode()
-        return coded.indices.to_numpy(), coded.dictionary.to_pylist()
+    def strings(self, which: np.ndarray) -> list[str]:
+        raw = self.data.tobytes()
+        return [raw[a:b].decode() for a, b in zip(self.start[which].tolist(), self.end[which].tolist())]
+
+    def folded(self) -> Words:
+        """The same words with A-Z in lower case, cut where an ASCII letter meets one of . , : ; ! ?"""
+        data = FOLD[self.data]
+        letter, mark = LETTER[data], MARK[data]
+        cut = np.flatnonzero((letter[:-1] & mark[1:]) | (mark[:-1] & letter[1:])) + 1 if len(data) else self.start[:0]
+        cut = cut[~np.isin(cut, self.first_bytes(), assume_unique=True)]
+        start = np.sort(np.concatenate([self.start, cut]), kind="stable")
+        end = np.sort(np.concatenate([self.end, cut]), kind="stable")
+        return Words(data, start, end, np.searchsorted(start, self.bounds), self.bounds)
+
+    def first_bytes(self) -> np.ndarray:
+        return np.unique(self.bounds)
+
+
+def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct 64-bit keys in order of appearance, where each first appears, and each key's index among them."""
+    coded = pa.array(keys).dictionary_encode()
+    which = coded.indices.to_numpy()
+    first = np.zeros(len(coded.dictionary), np.int64)
+    first[which[::-1]] = np.arange(len(which) - 1, -1, -1)
+    return coded.dictionary.to_numpy(), first, which
 
 
 def split(texts: pa.Array) -> Words:
@@ -96,4 +121,4 @@ def split(texts: pa.Array) -> Words:
     after[inner - 1] = False
     start = np.flatnonzero(ink & ~before)
     end = np.flatnonzero(ink & ~after) + 1
-    return Words(data, start, end, np.searchsorted(start, offsets))
+    return Words(data, start, end, np.searchsorted(start, offsets), offsets)
