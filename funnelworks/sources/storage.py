@@ -65,7 +65,7 @@ class Workspace:
         if not self._made:
             self._files.mkdirs(root)
             self._files.deleteOnExit(root)
-        self._made[name] = f"{self.path}/{name}-{len(self._made)}"
+        self._made[name] = f"{self.path}/{name}"
         return self._made[name]
 
     def drop(self, *names: str) -> None:
