@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelworks.llm import langid, simhash, wavelet
+from funnelworks.llm import langid, mixing, sharding, simhash, wavelet
 from funnelworks.sources.storage import Workspace
 
 
@@ -48,3 +48,20 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = table(spark, data_dir, "documents")
     model = langid.train(docs.where(~held_out()), tokenizer_file("piece_bpe_32k.model"))
     return langid.identify(docs, model).select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+
+
+def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shuffle all documents into 40 stored shards and report where each one lies."""
+    path = Workspace(spark, "shards").folder("shards")
+    shuffled = sharding.shuffle_into_shards(table(spark, data_dir, "documents"), shards=40)
+    shuffled.write.partitionBy("shard").parquet(path)
+    return spark.read.parquet(path).select(
+        "doc_id", sharding.record_size(F.col("text")).alias("size"), F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
+        F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words a training mix takes from each document, with sources weighing 5, 2 and 1 in turn."""
+    return mixing.mix(table(spark, data_dir, "documents")).select(
+        "doc_id", F.col("mix_size").alias("size"), F.col("mix_source_size").alias("source_size"), F.col("mix_target").alias("target"),
+        (F.col("mix_size") * F.col("mix_passes")).alias("taken"))
