@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelworks.llm import langid, mixing, sharding, simhash, wavelet
+from funnelworks.llm import langid, mixing, sharding, simhash, substrings, wavelet
 from funnelworks.sources.storage import Workspace
 
 
@@ -65,3 +65,9 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixing.mix(table(spark, data_dir, "documents")).select(
         "doc_id", F.col("mix_size").alias("size"), F.col("mix_source_size").alias("source_size"), F.col("mix_target").alias("target"),
         (F.col("mix_size") * F.col("mix_passes")).alias("taken"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove every 35-word passage that occurs twice in the documents, and report what each one keeps."""
+    return substrings.remove_repeated(table(spark, data_dir, "documents"), Workspace(spark, "substrings"), window=35) \
+        .select("doc_id", "n_words", "n_removed", "kept_sha256")

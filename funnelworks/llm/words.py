@@ -122,3 +122,23 @@ def split(texts: pa.Array) -> Words:
     start = np.flatnonzero(ink & ~before)
     end = np.flatnonzero(ink & ~after) + 1
     return Words(data, start, end, np.searchsorted(start, offsets), offsets)
+
+
+def run_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
+    """A 64-bit hash of every ``size`` neighbouring words, by the index of the first; equal runs hash alike."""
+    if len(hashes) < size:
+        return hashes[:0]
+    power = np.cumprod(np.full(len(hashes), GOLDEN))
+    inverse = np.cumprod(np.full(len(hashes), np.uint64(pow(int(GOLDEN), -1, 1 << 64))))
+    total = np.concatenate([[np.uint64(0)], np.cumsum(hashes * power)])
+    return mix((total[size:] - total[:-size]) * inverse[: len(hashes) - size + 1])
+
+
+def sliding(values: np.ndarray, size: int, choose: np.ufunc) -> np.ndarray:
+    """``choose`` (minimum or maximum) over every ``size`` neighbours, by the index of the first."""
+    reach = 1
+    while reach < size:
+        step = min(reach, size - reach)
+        values = choose(values[: len(values) - step], values[step:])
+        reach += step
+    return values
