@@ -134,10 +134,10 @@ def train(docs: DataFrame, vocabulary_file: str, per_language: int = 1500, smoot
     return Model(languages, keys[order], table[order], int(sizes.max()))
 
 
-def identify(docs: DataFrame, model: Model) -> DataFrame:
+def identify(docs: DataFrame, model: Model, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """The most likely language of each whole text.
 
-    Needs ``doc_id`` and ``text``. Returns doc_id, lang_pred and score, the
+    Needs ``text`` and the columns in ``keep``. Returns those, lang_pred and score, the
     probability of that language among those learned. A text that is NULL or has
     no letter, and every text if no language was learned, gets ``und`` and score
     0. Equally likely languages go by name. Repeated rows each return a row.
@@ -162,10 +162,11 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
                 score = 1 / np.exp(total - total.max(axis=1, keepdims=True)).sum(axis=1)
                 legible = rows.column("legible").to_numpy(zero_copy_only=False)
                 yield pa.RecordBatch.from_arrays([
-                    rows.column("doc_id"), pa.array([model.languages[b] if ok else UNKNOWN for b, ok in zip(best, legible)], pa.string()), pa.array(np.where(legible, score, 0.0)),
-                ], ["doc_id", "lang_pred", "score"])
+                    *[rows.column(c) for c in keep], pa.array([model.languages[b] if ok else UNKNOWN for b, ok in zip(best, legible)], pa.string()), pa.array(np.where(legible, score, 0.0)),
+                ], [*keep, "lang_pred", "score"])
 
-    legible = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
     if not model.languages:
-        return docs.select("doc_id", F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
-    return docs.select("doc_id", "text", legible.alias("legible")).mapInArrow(judged, "doc_id long, lang_pred string, score double")
+        return docs.select(*keep, F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
+    schema = docs.select(*keep).schema.add("lang_pred", "string").add("score", "double")
+    legible = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("legible")
+    return docs.select(*dict.fromkeys([*keep, "text"]), legible).mapInArrow(judged, schema)

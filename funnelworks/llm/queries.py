@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelworks.llm import langid, mixing, sharding, simhash, substrings, wavelet
+from funnelworks.llm import decontaminate, langid, mixing, sharding, simhash, substrings, wavelet
 from funnelworks.sources.storage import Workspace
 
 
@@ -71,3 +71,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove every 35-word passage that occurs twice in the documents, and report what each one keeps."""
     return substrings.remove_repeated(table(spark, data_dir, "documents"), Workspace(spark, "substrings"), window=35) \
         .select("doc_id", "n_words", "n_removed", "kept_sha256")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every benchmark item that a document holds, word for word or slightly edited."""
+    return decontaminate.leaks(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
