@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelworks.llm import decontaminate, langid, mixing, sharding, simhash, substrings, wavelet
+from funnelworks.llm import decontaminate, langid, mixing, neighbours, sharding, simhash, substrings, wavelet
 from funnelworks.sources.storage import Workspace
 
 
@@ -76,3 +76,12 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every benchmark item that a document holds, word for word or slightly edited."""
     return decontaminate.leaks(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 10 nearest other vectors to every hundredth one."""
+    rows = table(spark, data_dir, "embeddings").where(neighbours.usable("embedding")) \
+        .select(F.col("vec_id").alias("id"), F.col("embedding").cast("array<double>").alias("vector"))
+    index = Workspace(spark, "neighbours").store(neighbours.build_index(rows, most=11), "index")
+    queries = rows.where("id % 100 = 0").withColumnRenamed("id", "query_id")
+    return neighbours.search(index, queries, k=10).withColumnRenamed("id", "vec_id")

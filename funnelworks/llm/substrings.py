@@ -156,5 +156,7 @@ def remove_repeated(docs: DataFrame, space: Workspace, window: int = 35) -> Data
                 out.append({"doc_id": row["doc_id"], "n_words": len(words), "n_removed": len(words) - len(kept), "kept_sha256": _kept_hash(kept), "kept": b" ".join(kept).decode()})
             yield pa.RecordBatch.from_pylist(out, pa.schema([("doc_id", pa.int64()), ("n_words", pa.int64()), ("n_removed", pa.int64()), ("kept_sha256", pa.string()), ("kept", pa.string())]))
 
-    judged = texts.join(lone.select("sha256", "copies"), "sha256").join(spans, "row", "left").select("doc_id", "packed", "copies", "spans")
+    about = texts.select("row", "doc_id", "sha256").join(lone.select("sha256", "copies"), "sha256").join(spans, "row", "left")
+    # The same projection as in the search for windows, so that the texts are shuffled once for both.
+    judged = texts.select("row", "packed").join(about.select("row", "doc_id", "copies", "spans"), "row").drop("row")
     return judged.mapInArrow(cut, "doc_id long, n_words long, n_removed long, kept_sha256 string, kept string")
