@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelworks.llm import decontaminate, langid, mixing, neighbours, sharding, simhash, substrings, wavelet
+from funnelworks.llm import decontaminate, extraction, langid, mixing, neighbours, sharding, simhash, substrings, urls, wavelet
 from funnelworks.sources.storage import Workspace
 
 
@@ -85,3 +85,21 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     index = Workspace(spark, "neighbours").store(neighbours.build_index(rows, most=11), "index")
     queries = rows.where("id % 100 = 0").withColumnRenamed("id", "query_id")
     return neighbours.search(index, queries, k=10).withColumnRenamed("id", "vec_id")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every web page."""
+    pages = table(spark, data_dir, "pages").select("page_id", "url", extraction.extract(F.col("html")).alias("text"))
+    return pages.withColumn("n_chars", F.length("text").cast("long"))
+
+
+URL_RULES = [
+    ("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"),
+    ("com", "/fr/", "allow"), ("com", "/de/", "block"),
+]
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page by its URL."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return urls.judge(table(spark, data_dir, "pages").select("page_id", "url"), rules).drop("url")
