@@ -128,6 +128,8 @@ def main_text(html: str | None) -> str:
     """
     page = Blocks()
     page.feed(html or "")
+    if page.rawdata.startswith("<!--"):  # a comment without an end hides all that follows
+        page.rawdata = ""
     page.close()
     page.end_block()
     blocks = [b for b in page.blocks if b.main and not b.furniture] or [b for b in page.blocks if not b.furniture]

@@ -25,6 +25,7 @@ from funnelworks.llm import words as W
 UNKNOWN = "und"
 WORD_START = "▁"  # the vocabulary's mark for the start of a word
 LONGEST = 32  # letters of a word segmented at once; longer words are cut there, so that no product underflows
+MEMO_WORDS = 500_000  # whose scores a task remembers
 UNSEEN_CHAR = 1e-7  # probability of a character that no piece covers
 BASE = np.uint64(0x9E3779B97F4A7C15)  # odd base of the rolling hash of characters
 
@@ -145,17 +146,18 @@ def identify(docs: DataFrame, model: Model, keep: tuple[str, ...] = ("doc_id",))
     shared = docs.sparkSession.sparkContext.broadcast(model)  # bounded by languages times pieces
 
     def judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, memo = shared.value, {}
+        model, known, memo = shared.value, W.KeyIndex(), []
         for batch in batches:
             for rows in W.slices(batch, "text"):
                 words = W.split(pc.utf8_lower(rows.column("text"))).folded()
                 keys, first, which = W.distinct(words.hashes())
-                if len(memo) > 300_000:
-                    memo = {}
-                new = np.flatnonzero(np.fromiter((k not in memo for k in keys.tolist()), bool, len(keys)))
-                if len(new):
-                    memo.update(zip(keys[new].tolist(), map(tuple, model.word_scores(words.strings(first[new])).tolist())))
-                scores = np.array([memo[k] for k in keys.tolist()]).reshape(-1, len(model.languages))
+                if len(known) > MEMO_WORDS:
+                    known, memo = W.KeyIndex(), []
+                slot = known.find(keys)
+                new = np.flatnonzero(slot < 0)
+                slot[new] = known.add(keys[new])
+                memo = [np.concatenate([*memo, model.word_scores(words.strings(first[new])).astype(np.float32)])]
+                scores = memo[0][slot].astype(np.float64)
                 text = words.text_of()
                 total = np.stack([np.bincount(text, scores[which, i], rows.num_rows) for i in range(len(model.languages))], axis=1)
                 best = total.argmax(axis=1)

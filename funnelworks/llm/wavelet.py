@@ -44,7 +44,7 @@ class WordEncoder:
     64-bit hash; then the memory starts afresh.
     """
 
-    def __init__(self, path: str, memo: int = 3_000_000):
+    def __init__(self, path: str, memo: int = 2_000_000):
         self.tokenizer = Tokenizer.from_file(path)
         self.memo = memo
         self.forget()
@@ -62,25 +62,20 @@ class WordEncoder:
         return [[t.id for t in merge(w)] if p else next(others) for w, p in zip(words, plain)]
 
     def forget(self) -> None:
-        self.keys, self.slots = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        self.known = W.KeyIndex()
         self.ids, self.ends = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
     def _slots(self, words: W.Words, keys: np.ndarray, first: np.ndarray) -> np.ndarray:
         """Where each distinct word's ids stand in the pool, encoding those not met before."""
-        if len(self.keys) > self.memo:
+        if len(self.known) > self.memo:
             self.forget()
-        at = np.searchsorted(self.keys, keys)
-        known = np.append(self.keys, np.uint64(0))[at] == keys
-        known[at == len(self.keys)] = False
-        slot = np.append(self.slots, -1)[at]
-        new = np.flatnonzero(~known)
+        slot = self.known.find(keys)
+        new = np.flatnonzero(slot < 0)
         if len(new):
             found = self._encode(words.strings(first[new]))
-            slot[new] = np.arange(len(self.keys), len(self.keys) + len(new))
+            slot[new] = self.known.add(keys[new])
             self.ids = np.concatenate([self.ids, np.fromiter((i for x in found for i in x), np.uint32)])
             self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(np.fromiter(map(len, found), np.int64))])
-            new = new[np.argsort(keys[new])]
-            self.keys, self.slots = np.insert(self.keys, at[new], keys[new]), np.insert(self.slots, at[new], slot[new])
         return slot
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:

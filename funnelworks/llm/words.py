@@ -25,7 +25,7 @@ FOLD = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 # Odd constants of the 64-bit finaliser that spreads every input bit (SplitMix64).
 MIX_A, MIX_B = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -106,6 +106,29 @@ def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return coded.dictionary.to_numpy(), first, which
 
 
+class KeyIndex:
+    """Numbers 64-bit keys in order of arrival, in two sorted arrays of 8 bytes a key."""
+
+    def __init__(self) -> None:
+        self.keys, self.slots = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+
+    def __len__(self) -> int:
+        return len(self.keys)
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """The number of each key, -1 if it has none."""
+        at = np.searchsorted(self.keys, keys)
+        known = np.append(self.keys, np.uint64(0))[at] == keys
+        return np.where(known & (at < len(self.keys)), np.append(self.slots, -1)[at], -1)
+
+    def add(self, keys: np.ndarray) -> np.ndarray:
+        """Number distinct new keys."""
+        slots, order = np.arange(len(self.keys), len(self.keys) + len(keys)), np.argsort(keys)
+        at = np.searchsorted(self.keys, keys[order])
+        self.keys, self.slots = np.insert(self.keys, at, keys[order]), np.insert(self.slots, at, slots[order])
+        return slots
+
+
 def split(texts: pa.Array) -> Words:
     """Find every word of every text; NULL holds none."""
     texts = pc.fill_null(texts, "").cast(pa.large_string())
