@@ -4,8 +4,7 @@ The accepted grammar is a wall-clock time: a four-digit-year date Y-M-D
 (separator ``-`` or ``/``, one- or two-digit month and day, a real calendar
 date), optionally followed by a space or ``T`` and H:M with optional :S and a
 fraction (hour 0-23), then an optional ``Z`` or ``+hh:mm`` offset that is
-ignored. Anything else gives NULL. The parse is a regular expression plus
-``try_make_timestamp_ntz``, so it stays inside whole-stage code generation.
+ignored. Anything else gives NULL.
 """
 
 from __future__ import annotations
@@ -14,30 +13,20 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 TS_PATTERN = (
-    r"^(\d{4})[-/](\d{1,2})[-/](\d{1,2})"
-    r"(?:[ T](\d{1,2}):(\d{1,2})(?::(\d{1,2})(?:\.(\d+))?)?(?:Z|[+-]\d{2}:\d{2})?)?$"
+    r"\A\d{4}[-/]\d{1,2}[-/]\d{1,2}"
+    r"(?:[ T]\d{1,2}:\d{1,2}(?::\d{1,2}(?:\.\d+)?)?(?:Z|[+-]\d{2}:\d{2})?)?\z"
 )
 
 
-def _group(c: Column, i: int) -> Column:
-    return F.regexp_extract(c, TS_PATTERN, i)
-
-
 def parse_event_ts(c: Column) -> Column:
-    """Parse time text to TIMESTAMP_NTZ, or NULL when it does not follow the grammar."""
-    matches = c.rlike(TS_PATTERN)
-    hour, minute, sec, frac = (_group(c, i) for i in (4, 5, 6, 7))
-    sec_value = F.when(sec == "", F.lit("0")).otherwise(sec)
-    frac_value = F.when(frac == "", F.lit("0")).otherwise(F.substring(frac, 1, 6))
-    seconds = F.concat(sec_value, F.lit("."), frac_value).cast("decimal(16,6)")
-    hour_i = F.when(hour == "", F.lit(0)).otherwise(hour.cast("int"))
-    minute_i = F.when(minute == "", F.lit(0)).otherwise(minute.cast("int"))
-    valid_clock = (minute_i < 60) & (seconds < 60)
-    built = F.try_make_timestamp_ntz(
-        _group(c, 1).cast("int"), _group(c, 2).cast("int"), _group(c, 3).cast("int"),
-        hour_i, minute_i, seconds,
-    )
-    return F.when(matches & valid_clock, built)
+    """Parse time text to TIMESTAMP_NTZ, or NULL when it does not follow the grammar.
+
+    One pattern checks the form; the offset goes before the cast, which would
+    reject unusual ones, and the cast checks that date and time exist.
+    """
+    has_offset = F.substring(c, -6, 1).isin("+", "-") & (F.substring(c, -3, 1) == ":")
+    clock = F.when(has_offset, F.left(c, F.length(c) - 6)).otherwise(F.rtrim(c, F.lit("Z")))
+    return F.when(c.rlike(TS_PATTERN), F.translate(clock, "/", "-").try_cast("timestamp_ntz"))
 
 
 def utc_instant(ntz: Column) -> Column:
