@@ -5,34 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from funnelworks.functions.numeric import percent, round_half_away
-
-
-def session_count(c: Column) -> Column:
-    """Rows that carry an id (not a distinct count)."""
-    return F.count(c)
-
-
-def row_count() -> Column:
-    """All rows; one output row even over empty input."""
-    return F.count(F.lit(1))
-
 
 def sum_true(c: Column) -> Column:
     """Count of true values; NULL when every value is NULL."""
     return F.sum(c.cast("int"))
-
-
-def rounded_mean(c: Column, digits: int = 1) -> Column:
-    """Mean of the non-NULL values, rounded half away from zero; NULL if none."""
-    return round_half_away(F.avg(c), digits)
-
-
-def rate_pct(flag: Column, ids: Column, digits: int = 1) -> Column:
-    """True flags * 100 / rows with an id; rows with a NULL flag stay in the denominator."""
-    return round_half_away(percent(sum_true(flag), F.count(ids)), digits)
-
-
-def violation_pct(pred: Column, digits: int = 2) -> Column:
-    """Percent of all rows where the predicate is true; NULL predicate counts as false."""
-    return round_half_away(percent(F.count_if(F.coalesce(pred, F.lit(False))), F.count(F.lit(1))), digits)

@@ -41,21 +41,6 @@ def flag_below(c: Column, threshold: int = DEFAULT_RULES.bot_threshold) -> Colum
     return c < threshold
 
 
-def is_missing(c: Column) -> Column:
-    """Missing key, failed parse or unmatched join."""
-    return c.isNull()
-
-
-def flag_to_int(c: Column) -> Column:
-    """Boolean to 1/0, NULL stays NULL."""
-    return c.cast("int")
-
-
-def case_indicator(pred: Column) -> Column:
-    """1 where the predicate holds, else 0 (a NULL predicate gives 0)."""
-    return F.when(pred, F.lit(1)).otherwise(F.lit(0))
-
-
 def load_stamp(at: _dt.datetime | None = None) -> Column:
     """One audit time for every row of a load.
 

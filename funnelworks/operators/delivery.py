@@ -77,7 +77,7 @@ def country_variants(raw: DataFrame) -> DataFrame:
     g = raw.groupBy(F.col("country").alias("raw_country")).agg(F.count(F.lit(1)).alias("rows"))
     clean = normalize_country(F.col("raw_country"))
     return g.select("raw_country", clean.alias("country"), "rows",
-                    clean.rlike("^[A-Z]{2}$").alias("valid_code"))
+                    clean.rlike(r"\A[A-Z]{2}\z").alias("valid_code"))
 
 
 def orphan_paths(silver: DataFrame, raw_pages: DataFrame, pages: DataFrame,

@@ -34,18 +34,21 @@ def partials_path(store: str) -> str:
 def load_batches(delivered: DataFrame, store: str, loaded_at: _dt.datetime | None = None) -> None:
     """Clean the delivered rows and replace their batches' silver rows and page partials.
 
-    Both writes read only the delivered rows; one load time serves the load.
-    Rows are clustered by batch first, so each batch partition gets one file.
+    One load time serves the load, and the partials come from the stored silver
+    rows. A delivered batch without any keyed row leaves one row of NULLs in its
+    partition, so that it too replaces what an earlier delivery left there.
     """
     loaded_at = loaded_at or _dt.datetime.now(_dt.timezone.utc)
     silver = clean_sessions(conform(delivered, WEB_SESSIONS_SCHEMA), loaded_at=loaded_at, carry=("batch_id",))
-    write_parquet(silver.repartition("batch_id"), silver_path(store), partition_by=("batch_id",), dynamic=True)
-    write_parquet(gold.partials(silver, "batch_id", "page").repartition("batch_id"), partials_path(store),
-                  partition_by=("batch_id",), dynamic=True)
+    batches = delivered.select(F.col("batch_id").cast("bigint").alias("batch_id")).distinct()
+    empty = batches.join(silver.select("batch_id"), "batch_id", "left_anti")
+    write_parquet(silver.unionByName(empty, allowMissingColumns=True), silver_path(store), partition_by=("batch_id",), dynamic=True)
+    stored = delivered.sparkSession.read.schema(silver.schema).parquet(silver_path(store)).join(batches, "batch_id", "left_semi")
+    write_parquet(gold.partials(stored, "batch_id", "page"), partials_path(store), partition_by=("batch_id",), dynamic=True)
 
 
 def gold_from_store(store: str, pages: DataFrame) -> DataFrame:
     """Gold funnel metrics from every stored batch's partials and the current clean pages."""
     spark = pages.sparkSession
-    parts = gold.merge_partials(spark.read.parquet(partials_path(store)), "page")
+    parts = gold.merge_partials(spark.read.parquet(partials_path(store)).where("session_count > 0"), "page")
     return gold.in_funnel_order(gold.funnel_metrics_from_partials(parts, pages))

@@ -25,34 +25,6 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_RULES.broadcast_row
     return df
 
 
-def enrich(fact: DataFrame, dim: DataFrame, on: str = "page",
-           max_rows: int = DEFAULT_RULES.broadcast_rows) -> DataFrame:
-    """Left outer equi-join adding the dimension's columns.
-
-    Keeps unmatched and NULL-key facts; the match is exact and case-sensitive;
-    a key repeated in the dimension multiplies the fact row.
-    """
-    return fact.join(bounded_broadcast(dim, max_rows), on=on, how="left")
-
-
-def orphans(fact: DataFrame, dim: DataFrame, on: str = "page",
-            max_rows: int = DEFAULT_RULES.broadcast_rows) -> DataFrame:
-    """Facts whose key matches no dimension row (NULL keys included)."""
-    return fact.join(bounded_broadcast(dim.select(on).distinct(), max_rows), on=on, how="left_anti")
-
-
-def share_of(part: DataFrame, whole: DataFrame, digits: int = 2) -> DataFrame:
-    """One row with ``part``'s row count as a percent of ``whole``'s (NULL over an empty whole).
-
-    Both inputs are tagged and stacked, so one aggregate forms the ratio.
-    """
-    from funnelworks.functions import percent, round_half_away
-    tagged = part.select(F.lit(1).alias("_in_part"), F.lit(0).alias("_in_whole")).unionByName(
-        whole.select(F.lit(0).alias("_in_part"), F.lit(1).alias("_in_whole")))
-    return tagged.agg(round_half_away(
-        percent(F.coalesce(F.sum("_in_part"), F.lit(0)), F.sum("_in_whole")), digits).alias("pct"))
-
-
 def page_steps(pages: DataFrame) -> DataFrame:
     """One row per clean page path with the largest non-NULL step among its rows (NULL if none)."""
     return (pages.where(F.col("page").isNotNull())

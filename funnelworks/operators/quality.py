@@ -35,12 +35,6 @@ def labelled_rows(one_row: DataFrame, items: list[tuple[str, Column]],
     return one_row.select(F.inline(F.array(*structs)))
 
 
-def stack_labelled(frames: list[DataFrame], labels: list[str], label_col: str) -> DataFrame:
-    """UNION ALL of frames by position, each tagged with a literal label in front."""
-    tagged = [f.select(F.lit(lbl).alias(label_col), *f.columns) for f, lbl in zip(frames, labels)]
-    return reduce(lambda a, b: a.union(b), tagged)
-
-
 def indicator_counts(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> list[Column]:
     """Per-group counts behind the four report lines."""
     keyed = require_keys("session_id", "user_id")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from funnelworks.operators import delivery, distribution, gold, profile, segments, timeseries, users
 from funnelworks.plans import inputs
+from funnelworks.sources.storage import Workspace, new_workspace, upsert, write_parquet
 from funnelworks.sources.tables import read_raw_pages
 
 
@@ -44,8 +45,16 @@ def gold_funnel_without_bots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Time series
 
-def funnel_metrics_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    return timeseries.funnel_metrics_daily(inputs.silver(spark, data_dir), inputs.pages(spark, data_dir))
+def funnel_metrics_daily(spark: SparkSession, data_dir: str, warehouse: str | None = None,
+                         first: str | None = None, last: str | None = None) -> DataFrame:
+    """Gold funnel metrics per event day, stored by day; a run from ``first`` to ``last`` replaces only those days."""
+    silver = inputs.silver(spark, data_dir)
+    if first or last:
+        silver = silver.where(F.to_date("event_ts").between(first or "0001-01-01", last or "9999-12-31"))
+    daily = timeseries.funnel_metrics_daily(silver, inputs.pages(spark, data_dir))
+    path = f"{warehouse or new_workspace(spark, 'funnel_metrics_daily')}/funnel_metrics_daily"
+    write_parquet(daily, path, partition_by=("event_date",), dynamic=True)
+    return spark.read.schema(daily.schema).parquet(path).select(*daily.columns)
 
 
 def device_metrics_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,8 +156,10 @@ def suspicious_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return users.suspicious_users(inputs.silver(spark, data_dir))
 
 
-def user_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return users.user_summary(inputs.stepped(spark, data_dir))
+def user_summary(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """One profile per user, put into the stored profile table: known users are replaced, others stay."""
+    path = f"{warehouse or new_workspace(spark, 'user_summary')}/user_profiles"
+    return upsert(users.user_summary(inputs.stepped(spark, data_dir)), path, "user_id", Workspace(spark, "user_summary"))
 
 
 def first_touch_conversions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelworks.operators import gold, quality
-from funnelworks.operators.silver import clean_pages
+from funnelworks.operators.silver import clean_pages, clean_sessions
 from funnelworks.plans import inputs
 from funnelworks.sources.storage import ensure_namespace, new_workspace, replace_table
-from funnelworks.sources.tables import read_raw_pages
+from funnelworks.sources.tables import read_raw_pages, read_raw_sessions
 
-NAMESPACE = "ux_analytics"
+NAMESPACE = "funnelworks"
 
 
 def _store(df: DataFrame, table: str, warehouse: str | None, job: str) -> DataFrame:
@@ -124,28 +124,26 @@ def row_counts_from(raw: DataFrame, raw_pages: DataFrame, pages: DataFrame) -> D
     return out.select("table_name", F.col("rows").cast("bigint").alias("rows"))
 
 
-def elt_full_rebuild(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Rebuild the six layer tables from the session export and page dimension.
-
-    In order: raw_sessions and raw_pages (typed bronze copies), clean_sessions
-    and clean_pages (silver, read from the stored bronze tables, with one load
-    time for the run), then gold_funnel_metrics and gold_device_metrics read
-    from the stored silver tables. Every table is replaced at its own
-    location, so a re-run, from this session or a new one, never appends.
-    Prints the data-quality report and returns the row count of each table.
-    """
-    from funnelworks.operators.silver import clean_sessions
-    from funnelworks.sources.tables import read_raw_sessions
+def rebuild_layers(sessions: DataFrame, raw_pages: DataFrame, warehouse: str) -> None:
+    """Replace the six layer tables, each layer read from the stored one below it, and print the quality report.
 
-    warehouse = warehouse or new_workspace(spark, "elt_full_rebuild")
+    Every table has its own location under ``warehouse``, so a second run, from
+    this session or a new one, never appends. One load time serves the run.
+    """
     loaded_at = _dt.datetime.now(_dt.timezone.utc)
-    raw = _store(read_raw_sessions(spark, data_dir), "raw_sessions", warehouse, "elt")
-    raw_pages = _store(read_raw_pages(spark, data_dir), "raw_pages", warehouse, "elt")
+    raw = _store(sessions, "raw_sessions", warehouse, "elt")
+    raw_pages = _store(raw_pages, "raw_pages", warehouse, "elt")
     silver = _store(clean_sessions(raw, loaded_at=loaded_at), "clean_sessions", warehouse, "elt")
     pages = _store(clean_pages(raw_pages), "clean_pages", warehouse, "elt")
     _store(gold.funnel_metrics(silver, pages), "gold_funnel_metrics", warehouse, "elt")
     _store(gold.device_metrics(silver), "gold_device_metrics", warehouse, "elt")
     quality.quality_report(raw, pages).show(truncate=False)
+
+
+def elt_full_rebuild(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Rebuild the six layer tables from the session export and page dimension; returns their row counts."""
+    warehouse = warehouse or new_workspace(spark, "elt_full_rebuild")
+    rebuild_layers(read_raw_sessions(spark, data_dir), read_raw_pages(spark, data_dir), warehouse)
     return stored_row_counts(spark)
 
 

@@ -34,8 +34,13 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def new_workspace(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one run of a job, under the shared folder."""
-    return f"{shared_root(spark)}/funnelworks/{job}-{uuid.uuid4().hex[:12]}"
+    """A fresh folder for one run of a job, under the shared folder; it goes when the application ends."""
+    path = f"{shared_root(spark)}/funnelworks/{job}-{uuid.uuid4().hex[:12]}"
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    files.mkdirs(folder)
+    files.deleteOnExit(folder)
+    return path
 
 
 class Workspace:
@@ -61,10 +66,6 @@ class Workspace:
 
     def folder(self, name: str) -> str:
         """A path for a table that the caller writes itself."""
-        root = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
-        if not self._made:
-            self._files.mkdirs(root)
-            self._files.deleteOnExit(root)
         self._made[name] = f"{self.path}/{name}"
         return self._made[name]
 
@@ -83,7 +84,6 @@ def ensure_namespace(spark: SparkSession, name: str, location: str | None = None
 
 def create_table(spark: SparkSession, name: str, schema: T.StructType, path: str) -> None:
     """Declare an empty Parquet table with fixed column types at a location."""
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
     spark.createDataFrame([], schema).write.mode("overwrite").format("parquet").option("path", path).saveAsTable(name)
 
 
@@ -113,3 +113,15 @@ def write_parquet(df: DataFrame, path: str, partition_by: tuple[str, ...] = (),
     if dynamic:
         w = w.option("partitionOverwriteMode", "dynamic")
     w.parquet(path)
+
+
+def upsert(df: DataFrame, path: str, key: str, space: Workspace) -> DataFrame:
+    """Replace the stored rows whose key is in ``df``, add new ones and keep all others."""
+    spark = df.sparkSession
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder):
+        new = space.store(df, "new")
+        old = spark.read.schema(df.schema).parquet(path)
+        df = space.store(new.unionByName(old.join(new.select(key), key, "left_anti")), "merged")
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

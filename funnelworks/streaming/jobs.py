@@ -162,13 +162,14 @@ def run_dedupe(sessions: DataFrame, folders: StreamFolders, redelivery_window: s
 def run_hourly_sessions(sessions: DataFrame, folders: StreamFolders, lateness: str = "2 hours") -> DataFrame:
     """Sessions and conversions per event-time hour, each hour closed after ``lateness``.
 
-    Event time is the parsed time text read as UTC; rows without one are not
-    counted. An hour is written once the largest event time seen passes its
+    Event time is the parsed time text read as UTC, or the time of receipt where
+    that is earlier: a browser clock running ahead must not close hours that others
+    still report for. Rows without a parsed time are not counted. An hour is written once the largest event time seen passes its
     end by the allowance; rows for an hour already closed are dropped by
     the watermark, which keeps the state to the open hours only.
     """
     event_time = utc_instant(parse_event_ts(F.col("ts")))
-    timed = sessions.select(event_time.alias("event_time"), "converted").where(F.col("event_time").isNotNull())
+    timed = sessions.where(event_time.isNotNull()).select(F.least(event_time, "received_at").alias("event_time"), "converted")
     hourly = (timed.withWatermark("event_time", lateness)
               .groupBy(F.window("event_time", "1 hour").alias("hour"))
               .agg(F.count(F.lit(1)).alias("sessions"), F.count_if(F.col("converted")).alias("conversions"))
