@@ -59,9 +59,8 @@ def enforce_key(content: DataFrame, key: str = "session_id") -> DataFrame:
     columns break ties, which makes the kept row deterministic.
     """
     others = [c for c in content.columns if c not in (key, "event_ts")]
-    order = F.struct(F.col("event_ts").isNotNull(), F.col("event_ts"), *[F.col(c) for c in others])
-    kept = content.groupBy(key).agg(F.max_by(F.struct(*content.columns), order).alias("_row"))
-    return kept.select(*[F.col(f"_row.{c}").alias(c) for c in content.columns])
+    kept = content.groupBy(key).agg(F.max(F.struct("event_ts", *others)).alias("_row"))
+    return kept.select(*[F.col(c if c == key else f"_row.{c}").alias(c) for c in content.columns])
 
 
 def device_variants(raw: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ from funnelworks.functions import percent, round_half_away
 from funnelworks.operators import sequence
 from funnelworks.operators.gold import merge_partials, partials
 from funnelworks.operators.joins import bounded_broadcast, page_steps
+from funnelworks.sources.storage import Workspace
 
 ORDER = ["event_ts", "session_id", "funnel_step"]
 
@@ -102,24 +103,41 @@ def funnel_rows(stepped: DataFrame) -> DataFrame:
         .select("user_id", "session_id", "event_ts", "funnel_step")
 
 
+def by_hour(rows: DataFrame, *keys: str) -> DataFrame:
+    """The earliest time of each user and hour: what a search over a user's whole history needs to read."""
+    return rows.groupBy("user_id", *keys, F.date_trunc("hour", "event_ts").alias("hour")).agg(F.min("event_ts").alias("event_ts"))
+
+
+def first_after(rows: DataFrame, hours: DataFrame, since: DataFrame, inclusive: bool = False) -> DataFrame:
+    """Per user, the earliest row after ``since`` (user_id, after), as user_id, event_ts.
+
+    Later hours are answered from ``hours``, one row per user and hour; only the
+    hour of ``after`` itself needs the rows. So a user with very many rows is
+    spread over their hours.
+    """
+    since = since.select("user_id", "after", F.date_trunc("hour", "after").alias("hour"))
+    later = hours.join(since.withColumnRenamed("hour", "after_hour"), "user_id").where("hour > after_hour").select("user_id", "event_ts")
+    same = rows.withColumn("hour", F.date_trunc("hour", "event_ts")).join(since, ["user_id", "hour"]) \
+        .where("event_ts >= after" if inclusive else "event_ts > after").select("user_id", "event_ts")
+    return later.unionByName(same).groupBy("user_id").agg(F.min("event_ts").alias("event_ts"))
+
+
 def reach_times(rows: DataFrame, last_step: int = 4) -> DataFrame:
     """Per user, when each step is reached in order: ``t1`` .. ``t<last_step>``.
 
     Step 1 is reached at the earliest step-1 row; step k at the earliest
-    step-k row strictly after step k-1 was reached. Each step is one
-    aggregate over that step's rows joined to one row per user.
+    step-k row strictly after step k-1 was reached.
     """
-    reached = (rows.where(F.col("funnel_step") == 1).groupBy("user_id")
-               .agg(F.min("event_ts").alias("t1")))
-    out = reached
-    prev = reached
+    space = Workspace(rows.sparkSession, "reach-times")
+    rows = space.store(rows.select("user_id", "event_ts", "funnel_step").where(F.col("funnel_step").between(1, last_step)).distinct(), "rows")
+    hours = space.store(by_hour(rows, "funnel_step"), "hours")
+    prev = hours.where("funnel_step = 1").groupBy("user_id").agg(F.min("event_ts").alias("t1"))
+    out = prev
     for k in range(2, last_step + 1):
-        cand = rows.where(F.col("funnel_step") == k).select("user_id", "event_ts")
-        nxt = (cand.join(prev.select("user_id", F.col(f"t{k - 1}").alias("_after")), "user_id")
-               .where(F.col("event_ts") > F.col("_after"))
-               .groupBy("user_id").agg(F.min("event_ts").alias(f"t{k}")))
-        out = out.join(nxt, "user_id", "left")
-        prev = nxt
+        of_step = F.col("funnel_step") == k
+        prev = first_after(rows.where(of_step), hours.where(of_step), prev.withColumnRenamed(f"t{k - 1}", "after")) \
+            .withColumnRenamed("event_ts", f"t{k}")
+        out = out.join(prev, "user_id", "left")
     return out
 
 

@@ -37,11 +37,13 @@ def metrics_cube(stepped: DataFrame) -> DataFrame:
     ``rollup_mask`` marks rolled-up columns (4 device, 2 step, 1 country), so
     a real NULL stays distinct from a subtotal.
     """
-    return stepped.cube("device", "funnel_step", "country").agg(
+    counts = stepped.groupBy("device", "funnel_step", "country").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(F.col("converted")).alias("sales"))
+    return counts.cube("device", "funnel_step", "country").agg(
         F.grouping_id().cast("int").alias("rollup_mask"),
-        F.count(F.lit(1)).alias("sessions"),
-        F.count_if(F.col("converted")).alias("conversions"),
-    ).select("device", "funnel_step", "country", "rollup_mask", "sessions", "conversions",
+        F.sum("rows").alias("sessions"), F.sum("sales").alias("conversions"),
+    ).select("device", "funnel_step", "country", "rollup_mask", F.coalesce("sessions", F.lit(0)).alias("sessions"),
+             F.coalesce("conversions", F.lit(0)).alias("conversions"),
              round_half_away(percent(F.col("conversions"), F.col("sessions")), 2).alias("cvr_pct"))
 
 

@@ -66,8 +66,20 @@ def with_previous(df: DataFrame, key: str, order: list[str], values: list[str],
 
 def pair_counts(df: DataFrame, key: str, order: list[str], value: str,
                 chunks: int | None = None) -> DataFrame:
-    """Counts of (previous value, value) over consecutive rows of each key."""
-    prev = with_previous(df, key, order, [value], chunks)
-    return (prev.where(~F.col("_first"))
-            .groupBy(F.col(f"prev_{value}").alias(f"from_{value}"), F.col(value).alias(f"to_{value}"))
-            .agg(F.count(F.lit(1)).alias("n")))
+    """Counts of (previous value, value) over consecutive rows of each key.
+
+    Pairs inside a chunk are counted where they are; the pair across a chunk's
+    start comes from one row per (chunk, key) with its first and last value.
+    ``value`` must be among the order columns, so that ties do not matter.
+    """
+    c = ordered_chunks(df, key, order, chunks)
+    w = Window.partitionBy("_chunk", key).orderBy(*order)
+    inside = c.select(F.row_number().over(w).alias("_pos"), F.lag(value).over(w).alias("_from"), F.col(value).alias("_to")) \
+        .where("_pos > 1").select("_from", "_to")
+    ordering = F.struct(*order)
+    ends = c.groupBy("_chunk", key).agg(F.min(ordering).alias("_first"), F.max(ordering).alias("_last"))
+    wk = Window.partitionBy(key).orderBy("_chunk")
+    across = ends.select(F.lag("_last").over(wk).alias("_before"), "_first").where("_before IS NOT NULL") \
+        .select(F.col(f"_before.{value}").alias("_from"), F.col(f"_first.{value}").alias("_to"))
+    return inside.unionByName(across).groupBy(F.col("_from").alias(f"from_{value}"), F.col("_to").alias(f"to_{value}")) \
+        .agg(F.count(F.lit(1)).alias("n"))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelworks.functions import percent, round_half_away
+from funnelworks.operators.funnel import by_hour, first_after
 
 
 def suspicious_users(silver: DataFrame, min_flagged: int = 20, min_pct: float = 80.0) -> DataFrame:
@@ -53,7 +54,7 @@ def time_to_convert(stepped: DataFrame) -> DataFrame:
     timed = stepped.where(F.col("event_ts").isNotNull())
     entry = timed.where(F.col("funnel_step") == 1).groupBy("user_id").agg(F.min("event_ts").alias("entry_ts"))
     conv = timed.where(F.col("converted")).select("user_id", "event_ts")
-    first_conv = conv.join(entry, "user_id").where(F.col("event_ts") >= F.col("entry_ts")) \
-        .groupBy("user_id", "entry_ts").agg(F.min("event_ts").alias("conversion_ts"))
+    first = first_after(conv, by_hour(conv), entry.withColumnRenamed("entry_ts", "after"), inclusive=True)
+    first_conv = entry.join(first.withColumnRenamed("event_ts", "conversion_ts"), "user_id")
     return first_conv.select("user_id", "entry_ts", "conversion_ts",
                              F.expr("timestampdiff(SECOND, entry_ts, conversion_ts)").cast("bigint").alias("seconds"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelworks.operators import delivery, distribution, gold, profile, segments, timeseries, users
+from funnelworks.operators import causes, delivery, distribution, gold, profile, segments, timeseries, users
 from funnelworks.plans import inputs
 from funnelworks.sources.storage import Workspace, new_workspace, upsert, write_parquet
 from funnelworks.sources.tables import read_raw_pages
@@ -178,3 +178,27 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_users_per_step(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.approx_users_per_step(inputs.stepped(spark, data_dir))
+
+
+# Causes and repairs
+
+def conversion_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return causes.conversion_change_drivers(inputs.stepped(spark, data_dir))
+
+
+def page_dwell_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return causes.page_dwell_outliers(inputs.stepped(spark, data_dir))
+
+
+def orphan_page_repair(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """What each orphaned path can be repaired to; gold over the repaired paths is stored as gold_funnel_repaired."""
+    silver, pages = inputs.silver(spark, data_dir), inputs.pages(spark, data_dir)
+    repairs = causes.page_repairs(silver, pages)
+    path = f"{warehouse or new_workspace(spark, 'orphan_page_repair')}/gold_funnel_repaired"
+    gold.funnel_metrics(causes.with_repaired_pages(silver, repairs), pages).write.mode("overwrite").parquet(path)
+    return repairs
+
+
+def abandoned_checkouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    latest = inputs.export(spark, data_dir).agg(F.max("received_at").alias("latest"))
+    return causes.abandoned_checkouts(inputs.stepped(spark, data_dir), latest)
