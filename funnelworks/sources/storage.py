@@ -115,13 +115,16 @@ def write_parquet(df: DataFrame, path: str, partition_by: tuple[str, ...] = (),
     w.parquet(path)
 
 
-def upsert(df: DataFrame, path: str, key: str, space: Workspace) -> DataFrame:
-    """Replace the stored rows whose key is in ``df``, add new ones and keep all others."""
+def upsert(df: DataFrame, path: str, key: str, space: Workspace, replaced: DataFrame | None = None) -> DataFrame:
+    """Store ``df`` in place of the stored rows with the same keys, and keep all others.
+
+    ``replaced`` lists the keys whose stored rows go, where these are more than the keys in ``df``.
+    """
     spark = df.sparkSession
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)
     if folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder):
         new = space.store(df, "new")
         old = spark.read.schema(df.schema).parquet(path)
-        df = space.store(new.unionByName(old.join(new.select(key), key, "left_anti")), "merged")
+        df = space.store(new.unionByName(old.join((replaced or new).select(key), key, "left_anti")), "merged")
     df.write.mode("overwrite").parquet(path)
     return spark.read.schema(df.schema).parquet(path)

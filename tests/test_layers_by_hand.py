@@ -103,3 +103,12 @@ def test_upsert_keeps_other_keys(spark, tmp_path):
     for rows in ([("a", 1), ("b", 1)], [("b", 2), ("c", 2)]):
         found = upsert(spark.createDataFrame(rows, "k string, n int"), f"{tmp_path}/t", "k", Workspace(spark, "test"))
     assert sorted(map(tuple, found.collect())) == [("a", 1), ("b", 2), ("c", 2)]
+
+
+def test_reloaded_batch_replaces_its_rejected_lines(spark, tmp_path):
+    good = json.dumps(session(1))
+    for second in ("{", good):
+        feed = spark.createDataFrame([(1, 1, "f", "["), (2, 2, "f", second)], "line_no long, batch_id long, file_name string, line string")
+        assert ingest.quarantine_feed(feed, str(tmp_path)).count() == 2
+        stored = {r.line_no for r in spark.table(f"{core.NAMESPACE}.quarantined_lines").collect()}
+        assert stored == ({1, 2} if second == "{" else {1})
