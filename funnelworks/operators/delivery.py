@@ -121,13 +121,15 @@ def top_pages(silver: DataFrame, n: int = 20) -> DataFrame:
 
 
 def heavy_pages(silver: DataFrame, min_share: float = 0.01) -> DataFrame:
-    """Paths holding at least ``min_share`` of the sessions with a path, and their session counts.
+    """Paths holding about ``min_share`` of the sessions with a path or more, and their estimated session counts.
 
-    Counts are exact: a partial aggregate per path collapses hot paths before
-    the shuffle, which is already a single pass over the sessions and well
-    within the error allowed of an estimate. The total is one scalar.
+    One pass with one frequent-items sketch a task, of a size that does not grow
+    with the number of paths. Its counts are off by a small part of a thousandth of all
+    sessions, so the bar is set at three quarters of the share: no path with the whole share is missed.
     """
-    counts = silver.where(F.col("page").isNotNull()).groupBy("page").agg(
-        F.count(F.lit(1)).alias("sessions_estimate"))
-    total = silver.where(F.col("page").isNotNull()).count()
-    return counts.where(F.col("sessions_estimate") >= F.lit(min_share * total))
+    bar = 0.75 * min_share
+    most = int(1 / bar) + 1  # paths that can reach the bar
+    found = silver.where(F.col("page").isNotNull()).agg(
+        F.count("*").alias("total"), F.expr(f"approx_top_k(page, {2 * most}, 10000)").alias("top"))
+    return found.select("total", F.inline("top")).where(F.col("count") >= bar * F.col("total")) \
+        .select(F.col("item").alias("page"), F.col("count").alias("sessions_estimate"))

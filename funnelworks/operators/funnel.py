@@ -159,24 +159,39 @@ def funnel_transitions(stepped: DataFrame, chunks: int | None = None) -> DataFra
                      F.col("n").cast("bigint").alias("transitions"))
 
 
-def user_paths(stepped: DataFrame, chunks: int | None = None) -> DataFrame:
-    """Per user, the step path with consecutive equal steps collapsed, e.g. ``1>2>1>4``.
+def path_steps(stepped: DataFrame, chunks: int | None = None) -> DataFrame:
+    """Every user's step path, one row per entry: user_id, position (from 1) and funnel_step.
 
-    Only the first row of each run of equal steps is kept before the per-user
-    assembly, so a user's list holds one entry per run, not per row.
+    Consecutive equal steps are one entry. Entries are numbered within the chunks
+    of ``sequence``, and one row per chunk and user says where its numbers start.
     """
     prev = sequence.with_previous(funnel_rows(stepped), "user_id", ORDER, ["funnel_step"], chunks)
     starts = prev.where(F.col("_first") | (F.col("prev_funnel_step") != F.col("funnel_step")))
-    lists = starts.groupBy("user_id").agg(
-        F.sort_array(F.collect_list(F.struct(*ORDER))).alias("_runs"))
-    return lists.select("user_id", F.array_join(
-        F.transform("_runs", lambda r: r["funnel_step"].cast("string")), ">").alias("path"))
+    within = F.row_number().over(Window.partitionBy("_chunk", "user_id").orderBy(*ORDER))
+    earlier = Window.partitionBy("user_id").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = starts.groupBy("_chunk", "user_id").agg(F.count("*").alias("n")) \
+        .select("_chunk", "user_id", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("_before"))
+    return starts.select("_chunk", "user_id", "funnel_step", within.alias("_within")).join(offsets, ["_chunk", "user_id"]) \
+        .select("user_id", (F.col("_before") + F.col("_within")).alias("position"), "funnel_step")
 
 
 def top_paths(stepped: DataFrame, n: int = 20, chunks: int | None = None) -> DataFrame:
-    """The ``n`` step paths with most users; ties by path text ascending."""
-    counts = user_paths(stepped, chunks).groupBy("path").agg(F.count(F.lit(1)).alias("users"))
-    top = counts.orderBy(F.desc("users"), F.asc("path")).limit(n)
+    """The ``n`` step paths with most users, e.g. ``1>2>1>4``; ties by path text ascending.
+
+    Users with equal paths are found by a 128-bit hash over (position, step), which is
+    combined before the shuffle, so no task holds a user's history. Only paths with
+    at least as many users as the ``n``-th are then written out, each from one of its users.
+    """
+    space = Workspace(stepped.sparkSession, "step-paths")
+    steps = space.store(path_steps(stepped, chunks), "steps")
+    per_user = steps.groupBy("user_id").agg(*[F.bit_xor(F.xxhash64("position", "funnel_step", F.lit(k))).alias(f"h{k}") for k in (1, 2)])
+    counts = space.store(per_user.groupBy("h1", "h2").agg(F.count("*").alias("users"), F.min("user_id").alias("user_id")), "counts")
+    least = counts.orderBy(F.desc("users")).limit(n).agg(F.min("users")).first()[0]
+    leading = counts.where(F.col("users") >= (least or 0)).select("user_id", "users")
+    entries = F.sort_array(F.collect_list(F.struct("position", "funnel_step")))
+    top = steps.join(leading, "user_id").groupBy("user_id", "users").agg(entries.alias("entries")) \
+        .select(F.array_join(F.col("entries.funnel_step").cast("array<string>"), ">").alias("path"), "users") \
+        .orderBy(F.desc("users"), F.asc("path")).limit(n)
     return top.select(F.row_number().over(Window.orderBy(F.desc("users"), F.asc("path"))).cast("int").alias("rank"),
                       "path", F.col("users").cast("bigint"))
 

@@ -16,13 +16,16 @@ from funnelworks.sources.tables import read_raw_pages, read_raw_sessions
 NAMESPACE = "funnelworks"
 
 
-def _store(df: DataFrame, table: str, warehouse: str | None, job: str) -> DataFrame:
-    spark = df.sparkSession
-    warehouse = warehouse or new_workspace(spark, job)
-    ensure_namespace(spark, NAMESPACE)
+def store_layer(df: DataFrame, table: str, warehouse: str) -> DataFrame:
+    """Replace one of the layer tables under ``warehouse``."""
+    ensure_namespace(df.sparkSession, NAMESPACE)
     return replace_table(df, f"{NAMESPACE}.{table}", f"{warehouse}/{table}")
 
 
+def _store(df: DataFrame, table: str, warehouse: str | None, job: str) -> DataFrame:
+    return store_layer(df, table, warehouse or new_workspace(df.sparkSession, job))
+
+
 def bronze_pages(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Typed bronze copy of the page dimension, every row kept, stored as raw_pages."""
     return _store(read_raw_pages(spark, data_dir), "raw_pages", warehouse, "bronze_pages")

@@ -13,7 +13,7 @@ JSON drop lines as Parquet files of ``FEED_SCHEMA``. Every job:
   trigger instead.
 
 Aggregating jobs let Spark keep the running per-key totals in its state
-store (one row per page or device, so state does not grow with traffic)
+store (one row per page path or device, not per session)
 and, after each micro-batch, rewrite the small result table from those
 totals. Row outputs go to file sinks or to folders named after the
 micro-batch id, both of which a replayed micro-batch overwrites rather than
@@ -69,14 +69,14 @@ def feed_stream(spark: SparkSession, landing: str, files_per_trigger: int = 1) -
             .parquet(landing))
 
 
-def drain(writer: DataStreamWriter, checkpoint: str, name: str) -> StreamingQuery:
-    """Start a query over what has landed, wait until it is processed, and raise on failure."""
-    q = (writer.queryName(name).option("checkpointLocation", checkpoint)
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
-    if q.exception() is not None:
-        raise RuntimeError(f"streaming query {name} failed: {q.exception()}")
-    return q
+def start(writer: DataStreamWriter, checkpoint: str, name: str) -> StreamingQuery:
+    """Start a query over what has landed."""
+    return writer.queryName(name).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+
+
+def drain(writer: DataStreamWriter, checkpoint: str, name: str) -> None:
+    """Start a query over what has landed and wait until it is processed; its failure is raised."""
+    start(writer, checkpoint, name).awaitTermination()
 
 
 def _overwrite(df: DataFrame, path: str) -> None:
@@ -91,15 +91,15 @@ def silver_stream(sessions: DataFrame) -> DataFrame:
 def run_gold(sessions: DataFrame, pages: DataFrame, folders: StreamFolders) -> DataFrame:
     """Append silver rows per micro-batch and keep gold funnel metrics current.
 
-    Two queries share the stream: a file sink appends silver rows (its commit
-    log makes a replayed micro-batch invisible twice), and an aggregation
+    Two queries read the stream side by side: a file sink appends silver rows (its
+    commit log makes a replayed micro-batch invisible twice), and an aggregation
     keeps per-page partial sums in the state store, rewriting gold from them
     and the current clean pages after every micro-batch. No watermark: late
     rows still count.
     """
     silver = silver_stream(sessions)
-    drain(silver.writeStream.format("parquet").option("path", folders.table("clean_sessions"))
-          .outputMode("append"), folders.checkpoint("clean_sessions"), "stream_silver")
+    appending = start(silver.writeStream.format("parquet").option("path", folders.table("clean_sessions"))
+                      .outputMode("append"), folders.checkpoint("clean_sessions"), "stream_silver")
 
     gold_path = folders.table("gold_funnel_metrics")
 
@@ -108,6 +108,7 @@ def run_gold(sessions: DataFrame, pages: DataFrame, folders: StreamFolders) -> D
 
     drain(gold.partials(silver, "page").writeStream.outputMode("complete").foreachBatch(publish),
           folders.checkpoint("gold_funnel_metrics"), "stream_gold")
+    appending.awaitTermination()
     spark = sessions.sparkSession
     return gold.in_funnel_order(spark.read.parquet(gold_path))
 

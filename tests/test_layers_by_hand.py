@@ -15,6 +15,7 @@ from funnelworks.functions import parse_event_ts
 from funnelworks.operators import gold, incremental, quality
 from funnelworks.operators.silver import clean_pages, clean_sessions
 from funnelworks.plans import analyses, core, ingest
+from funnelworks.plans.erasure import erase_users
 from funnelworks.sources.json_lines import parse_lines
 from funnelworks.sources.storage import Workspace, upsert
 from funnelworks.sources.tables import RAW_PAGES_SCHEMA, RAW_SESSIONS_SCHEMA, WEB_SESSIONS_SCHEMA
@@ -112,3 +113,17 @@ def test_reloaded_batch_replaces_its_rejected_lines(spark, tmp_path):
         assert ingest.quarantine_feed(feed, str(tmp_path)).count() == 2
         stored = {r.line_no for r in spark.table(f"{core.NAMESPACE}.quarantined_lines").collect()}
         assert stored == ({1, 2} if second == "{" else {1})
+
+
+def test_erased_users_leave_every_layer(spark, tmp_path):
+    sessions = [session(1), session(1, "/buy"), session(2), session(2), session(3, user_id=None)]
+    raw = spark.createDataFrame([tuple(s[f.name] for f in RAW_SESSIONS_SCHEMA) for s in sessions], RAW_SESSIONS_SCHEMA)
+    core.rebuild_layers(raw, spark.createDataFrame([tuple(p.values()) for p in PAGES], RAW_PAGES_SCHEMA), str(tmp_path))
+    requests = spark.createDataFrame([("u1",), ("u1",), ("nobody",), (None,)], "user_id string")
+    for _ in range(2):
+        assert [(r.page, r.session_count) for r in erase_users(requests, str(tmp_path)).collect()] == [("/", 2)]
+        for table, users in (("raw_sessions", ["None", "u2", "u2"]), ("clean_sessions", ["u2", "u2"])):
+            assert sorted(str(r.user_id) for r in spark.read.parquet(f"{tmp_path}/{table}").collect()) == users
+            assert spark.table(f"{core.NAMESPACE}.{table}").count() == len(users)
+    deleted = spark.read.parquet(f"{tmp_path}/erasures").groupBy("table_name").agg(F.sum("rows_deleted"), F.count("*")).collect()
+    assert sorted(map(tuple, deleted)) == [("clean_sessions", 2, 2), ("raw_sessions", 2, 2)]
