@@ -59,13 +59,13 @@ def mix(docs: DataFrame, schedules: tuple[tuple[float, float], ...] = SCHEDULES,
     mix_times (when, from 0 to 1). Input columns of these names are replaced. A
     source's words taken differ from its target by less than its longest
     document. Documents of a source come in the order of a seeded hash of their
-    id, so reruns agree. A source without words is not taken. Repeated rows count
+    id and text, so reruns agree, also where ids are NULL or repeated. A source without words is not taken. Repeated rows count
     and are taken each by itself. An empty table returns no rows.
     """
     # A source's words before each document: totals of hashed buckets first, then a running sum within the bucket,
     # so that no task holds a whole source.
     buckets = docs.count() // BUCKET_ROWS + 1
-    order = F.xxhash64("doc_id", F.lit(seed))
+    order = F.xxhash64("doc_id", "text", F.lit(seed))
     placed = docs.withColumns({
         "mix_size": word_count(F.col("text")), "mix_order": order,
         "mix_bucket": F.floor((order.cast("double") / F.lit(2.0**64) + 0.5) * buckets),

@@ -25,19 +25,19 @@ def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = 29, bucket_byt
     Needs ``doc_id`` and ``text``. Returns all columns and shard (from 0) and slot
     (from 0 in each shard, without gaps); input columns of these names are
     replaced. The same table and seed give the same shuffle. Rows that share an id,
-    NULL included, meet in one bucket. With fewer rows than shards, some shards
+    NULL included, are spread by their texts. With fewer rows than shards, some shards
     stay empty; an empty table returns no rows.
     """
     own = [c for c in docs.columns if c not in ("shard", "slot")]
     rows, size = docs.agg(F.count("*"), F.coalesce(F.sum(record_size(F.col("text"))), F.lit(0))).first()
     buckets = size // bucket_bytes + 1
-    scattered = docs.select(F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(buckets)).cast("int").alias("bucket"), F.struct(*own).alias("record"))
+    scattered = docs.select(F.pmod(F.xxhash64("doc_id", "text", F.lit(seed)), F.lit(buckets)).cast("int").alias("bucket"), F.struct(*own).alias("record"))
     # One row per bucket: a few bytes for every bucket_bytes of input.
     before = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     starts = scattered.groupBy("bucket").agg(F.count("*").alias("n")).select("bucket", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
 
     # Sorted input makes the list, and so its shuffle, the same when a task is run again.
-    gathered = scattered.repartitionById(buckets, "bucket").sortWithinPartitions("bucket", "record.doc_id") \
+    gathered = scattered.repartitionById(buckets, "bucket").sortWithinPartitions("bucket", "record.doc_id", "record.text") \
         .groupBy("bucket").agg(F.collect_list("record").alias("records"))
     shuffled = gathered.select("bucket", F.posexplode(F.shuffle("records", seed)).alias("nth", "record"))
     # A row's place in the whole order is start + nth. Shard s begins at the first place p with p * shards div rows = s.

@@ -181,6 +181,14 @@ def test_mix_takes_odd_rows(docs, rows):
     assert mixing.in_training_order(mixed).columns == [c for c in docs.columns if c != "mix_size"]
 
 
+def test_rows_without_id_are_spread_and_reruns_agree(spark):
+    table = spark.createDataFrame([(None, f"{i} " * (1 + i % 9), "s") for i in range(3000)], "doc_id long, text string, source string")
+    mixed, again = (sorted((r.text, r.mix_passes, r.mix_times) for r in mixing.mix(table.repartition(n)).collect()) for n in (2, 5))
+    assert mixed == again
+    shuffled, again = (sorted((r.text, r.shard, r.slot) for r in sharding.shuffle_into_shards(table.repartition(n), 7, bucket_bytes=4000).collect()) for n in (2, 5))
+    assert shuffled == again
+
+
 def test_leaks_are_found_through_edits(spark, docs, empty):
     rng = random.Random(3)
     items = [(i, prose(900 + i, 20 + 5 * i)) for i in range(8)] + [(90, "too short"), (91, None), (0, prose(900, 20))]
