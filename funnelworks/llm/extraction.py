@@ -38,6 +38,9 @@ breadcrumb breadcrumbs footer comment comments disqus respond cookie cookies con
 popup modal overlay dialog alert share sharing social related widget login search complementary contentinfo pagination
 """.split())
 NAME = re.compile(r"[a-z]+|[0-9]+")
+# Articles inside a part named like this are comments, unless the name only tells a state, as in "comments-open".
+COMMENT_NAMES = frozenset("comment comments disqus respond".split())
+STATES = frozenset("has with no open closed".split())
 
 LONG_WORDS, STOP_SHARE, LINK_SHARE = 10, 0.2, 0.5
 
@@ -65,18 +68,18 @@ class Blocks(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self.open: list[tuple[str, bool, bool, bool]] = []  # tag, hidden, furniture, main
+        self.open: list[tuple[str, bool, bool, bool, bool]] = []  # tag, hidden, furniture, named as furniture, main
         self.parts: list[str] = []
         self.links = self.anchors = 0
 
-    def state(self) -> tuple[bool, bool, bool]:
-        return self.open[-1][1:] if self.open else (False, False, False)
+    def state(self) -> tuple[bool, bool, bool, bool]:
+        return self.open[-1][1:] if self.open else (False, False, False, False)
 
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            _, furniture, main = self.state()
-            self.blocks.append(Block(text, self.links, furniture, main))
+            _, furniture, named, main = self.state()
+            self.blocks.append(Block(text, self.links, furniture or named, main))
         self.parts, self.links = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -89,12 +92,17 @@ class Blocks(HTMLParser):
         if tag in VOID:
             return
         self.anchors += tag == "a"
-        hidden, furniture, main = self.state()
-        names = {n for key, value in attrs if key in ("class", "id", "role") and value for n in NAME.findall(value.lower())}
-        named = bool(names & FURNITURE_NAMES) and tag not in ("html", "body", *MAIN) or "comment" in names
-        header = not main and (tag == "header" or "header" in names and tag not in ("html", "body", *MAIN))
+        hidden, furniture, named, main = self.state()
+        marks = [(key, set(NAME.findall(name))) for key, value in attrs if key in ("class", "id", "role") and value for name in value.lower().split()]
+        names = {n for _, words in marks for n in words}
+        whole = tag in ("html", "body", *MAIN)
+        comments = any(("comment" in words or words & COMMENT_NAMES and not whole) and not words & STATES for _, words in marks)
+        role = not whole and any(key == "role" and words & FURNITURE_NAMES for key, words in marks)
+        furniture = furniture or tag in FURNITURE or comments or role or tag == "header" and not main
+        # Wrappers of whole layouts carry such names too ("with-sidebar"), so a name does not reach an article inside.
+        named = tag not in MAIN and (named or not whole and bool(names & FURNITURE_NAMES or "header" in names and not main))
         hidden = hidden or tag in HIDDEN or any(key == "hidden" for key, _ in attrs)
-        self.open.append((tag, hidden, furniture or tag in FURNITURE or named or header, main or tag in MAIN))
+        self.open.append((tag, hidden, furniture, named, main or tag in MAIN))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)

@@ -28,6 +28,14 @@ def test_main_text_of_odd_pages(html, text):
     assert main_text(html) == text
 
 
+@pytest.mark.parametrize("wrapper", ['class="layout with-sidebar"', 'class="elementor-widget elementor-widget-post"', 'id="header-layout"', 'class="post comments-open"'])
+@pytest.mark.parametrize("part", ["article", "main"])
+def test_named_wrappers_keep_the_article(wrapper, part):
+    text = "It was the first of the days in which all of them met."
+    side = '<div class="sidebar"><p>This is one of the things that are at the side.</p></div>'
+    assert main_text(f"<body><div {wrapper}><div><{part}><p>{text}</p>{side}</{part}></div>{side}</div></body>") == text
+
+
 def test_short_blocks_follow_their_neighbours():
     text = "It is one of the many things that are to be said for it."
     links = '<a href="x">all the links of a list</a>'
