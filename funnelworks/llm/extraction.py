@@ -24,7 +24,8 @@ der die das und ist nicht ein eine zu von mit den dem auf für im sich es auch a
 el los las que y en del se no por con una para es al lo como más su sus pero este esta son
 """.split())
 
-HIDDEN = frozenset("head script style noscript template textarea select option button iframe object svg math canvas audio video datalist".split())
+HIDDEN = frozenset("head title script style noscript template textarea select option button iframe object svg math canvas audio video datalist".split())
+IN_HEAD = frozenset("base basefont bgsound head link meta noframes noscript script style template title".split())
 FURNITURE = frozenset("nav footer aside form dialog menu".split())
 MAIN = frozenset("article main".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -82,7 +83,16 @@ class Blocks(HTMLParser):
             self.blocks.append(Block(text, self.links, furniture or named, main))
         self.parts, self.links = [], 0
 
+    def end_head(self) -> None:
+        """Close a head left open, as pages may leave out its end tag."""
+        if any(t == "head" for t, *_ in self.open):
+            self.handle_endtag("head")
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in INLINE and self.open and self.open[-1][0] == "title":
+            self.handle_endtag("title")  # a title holds no blocks, so its end tag is missing
+        if tag == "body" or tag not in IN_HEAD and self.open and self.open[-1][0] == "head":
+            self.end_head()
         if tag not in INLINE:
             self.end_block()
             if self.open and self.open[-1][0] in ENDED_BY_BLOCK:
@@ -121,6 +131,8 @@ class Blocks(HTMLParser):
         del self.open[at:]
 
     def handle_data(self, data: str) -> None:
+        if self.open and self.open[-1][0] == "head" and data.strip():
+            self.end_head()
         if not self.state()[0]:
             self.parts.append(data)
             if self.anchors > 0:

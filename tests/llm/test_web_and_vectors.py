@@ -36,6 +36,16 @@ def test_named_wrappers_keep_the_article(wrapper, part):
     assert main_text(f"<body><div {wrapper}><div><{part}><p>{text}</p>{side}</{part}></div>{side}</div></body>") == text
 
 
+@pytest.mark.parametrize("start", ["<body><p>", "<p>", "<div><p>", "", "<noscript><img></noscript><body>", "<noscript><body>"])
+def test_a_head_may_lack_its_end_tag(start):
+    text = "It was the first of the days in which all of them met."
+    assert main_text(f"<html><head><meta charset=utf-8><title>T</title><style>p {{}}</style>{start}{text}") == text
+
+
+def test_a_title_may_lack_its_end_tag():
+    assert main_text("<title>T<p>It is told.") == main_text("<head><title>T<meta><body>It is told.") == "It is told."
+
+
 def test_short_blocks_follow_their_neighbours():
     text = "It is one of the many things that are to be said for it."
     links = '<a href="x">all the links of a list</a>'
