@@ -3,7 +3,8 @@
 The first pass decides the clear cases: blocks in page furniture (menus, adverts,
 forms, comments and the like) and blocks that are mostly links are boilerplate;
 long blocks with many stop words are text. The second pass gives every
-other block, most of them short, the label of the nearest decided one.
+other block, most of them short, the label of the nearest decided one. Where the
+first pass finds no text, these blocks are all the text there is, and stay.
 """
 
 from __future__ import annotations
@@ -154,14 +155,14 @@ def main_text(html: str | None) -> str:
     page.end_block()
     blocks = [b for b in page.blocks if b.main and not b.furniture] or [b for b in page.blocks if not b.furniture]
     labels = [b.label() for b in blocks]
-    decided = [i for i, label in enumerate(labels) if label is not None]
+    decided = [i for i, label in enumerate(labels) if label is not None] if True in labels else []
     before = after = 0
     kept = []
     for i, block in enumerate(blocks):
         while after < len(decided) and decided[after] < i:
             before, after = after, after + 1
         near = [decided[j] for j in {before, min(after, len(decided) - 1)} if decided]
-        # Between two equally near blocks, and on a page that decides nothing, the block counts as text.
+        # Between two equally near blocks, and on a page without decided text, the block counts as text.
         least = min((abs(i - j) for j in near), default=0)
         if labels[i] if labels[i] is not None else any(labels[j] for j in near if abs(i - j) == least) or not near:
             kept.append(block.text)

@@ -52,6 +52,12 @@ def test_short_blocks_follow_their_neighbours():
     assert main_text(f"<p>{text}</p><p>Yes.</p><p>{text}</p><p>{links}</p><p>Next</p><p>{links}</p>") == f"{text}\nYes.\n{text}"
 
 
+@pytest.mark.parametrize("lines", [["Who is there?", "Nobody."], ["Det var en gang en konge som hadde tre sønner og et stort slott ved havet.", "Så gikk de."]])
+def test_undecided_blocks_stay_where_only_links_are_decided(lines):
+    title = '<h1><a href="x">The title is a link</a></h1>'
+    assert main_text(f"<article>{title}{''.join(f'<p>{line}</p>' for line in lines)}</article>").split("\n") == lines
+
+
 def test_url_rules(spark):
     rules = spark.createDataFrame([("org", "/", "allow"), ("a.org", "/x", "block"), ("a.org", "/x/y", "allow"), ("b.com", "/", "block"), (None, "/", "block")], "host string, path string, verdict string")
     rows = [("http://A.org/x1?q", "a.org/x", "block"), ("http://w.a.org/x/y#z", "a.org/x/y", "allow"), ("http://a.org", None, "none"), ("http://aa.org/x", "org/", "allow"),
