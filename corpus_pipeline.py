@@ -20,8 +20,13 @@ LEAST_LANGUAGE_SCORE = 0.5
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without a letter, and those that no learned language explains better than all others together."""
+    """Drop texts without a letter, and those that no learned language explains better than all others together.
+
+    Where no document teaches a language, every text with a letter stays.
+    """
     model = langid.train(docs.where(~held_out()), tokenizer_file("piece_bpe_32k.model"))
+    if not model.languages:
+        return docs.where(langid.legible(F.col("text")))
     judged = langid.identify(docs, model, keep=tuple(docs.columns))
     return judged.where(f"lang_pred <> '{langid.UNKNOWN}' AND score >= {LEAST_LANGUAGE_SCORE}").select(*docs.columns)
 

@@ -16,7 +16,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
@@ -93,6 +93,11 @@ class Model:
         return np.log(reach[sizes, np.arange(len(codes))])
 
 
+def legible(text: Column) -> Column:
+    """Whether a text has a letter; NULL has none."""
+    return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
+
+
 def sample_labelled(docs: DataFrame, per_language: int) -> DataFrame:
     """About ``per_language`` labelled texts of each language, chosen by a hash of their id; all, where there are fewer."""
     labelled = docs.where("lang IS NOT NULL AND text IS NOT NULL")
@@ -170,5 +175,4 @@ def identify(docs: DataFrame, model: Model, keep: tuple[str, ...] = ("doc_id",))
     if not model.languages:
         return docs.select(*keep, F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
     schema = docs.select(*keep).schema.add("lang_pred", "string").add("score", "double")
-    legible = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("legible")
-    return docs.select(*dict.fromkeys([*keep, "text"]), legible).mapInArrow(judged, schema)
+    return docs.select(*dict.fromkeys([*keep, "text"]), legible(F.col("text")).alias("legible")).mapInArrow(judged, schema)

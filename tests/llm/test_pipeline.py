@@ -28,6 +28,12 @@ def test_stages_keep_clean_documents_and_columns(spark, tmp_path):
     assert sorted(ids["tokens"], key=str) == sorted(ids["mixing"], key=str)
 
 
+def test_texts_stay_where_no_language_is_known(spark, tmp_path):
+    rows = [(i, prose(i, 50), None, "s", 1, "x", "y") for i in range(9)] + [(20, "12 34", None, "s", 1, "x", "y"), (21, None, None, "s", 1, "x", "y")]
+    kept = corpus_pipeline.known_language(spark, spark.createDataFrame(rows, SCHEMA), str(tmp_path))
+    assert sorted(r.doc_id for r in kept.collect()) == list(range(9))
+
+
 def test_empty_tables(spark, tmp_path):
     spark.createDataFrame([], SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
