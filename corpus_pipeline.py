@@ -4,7 +4,7 @@ A stage is a function of (spark, docs, sf_dir). Its result is written as Parquet
 and read again as the documents of the next stage; all but the last return the
 columns of ``documents``. ``sf_dir`` is the folder of the tables.
 
-Documents without doc_id stay in every stage that cannot judge them by it.
+Documents that have no doc_id, or share one, are judged by their texts like all others.
 """
 
 from __future__ import annotations
@@ -32,11 +32,14 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least doc_id of each group of near duplicates; of repeated rows, one."""
-    named = docs.where("doc_id IS NOT NULL")
-    groups = simhash.near_duplicates(named, Workspace(spark, "near-duplicates"), shingle=3, distance=3)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return named.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).union(docs.where("doc_id IS NULL")).select(*docs.columns)
+    """Keep one row of each group of near duplicates: that with the least doc_id, or any if none has one."""
+    space = Workspace(spark, "near-duplicates")
+    # Ids may be missing or shared, so rows go by a number. It is stored, as it could differ each time it is given.
+    rows = space.store(docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*docs.columns).alias("record")), "rows")
+    groups = simhash.near_duplicates(rows.select(F.col("row").alias("doc_id"), "record.text"), space, shingle=3, distance=3)
+    members = groups.select(F.col("doc_id").alias("row"), "component_id").join(rows.select("row", "record.doc_id"), "row")
+    first = members.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("least")).select("least.row")
+    return rows.join(first, "row", "left_semi").select("record.*")
 
 
 def not_in_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -34,6 +34,12 @@ def test_texts_stay_where_no_language_is_known(spark, tmp_path):
     assert sorted(r.doc_id for r in kept.collect()) == list(range(9))
 
 
+def test_near_duplicates_without_or_with_shared_ids(spark, tmp_path):
+    rows = [(i, prose(n, 60), None, "s", 1, "x", "y") for i, n in ((None, 1), (None, 1), (None, 2), (5, 3), (5, 4), (7, 4), (None, 4), (5, 3))]
+    kept = corpus_pipeline.one_of_near_duplicates(spark, spark.createDataFrame(rows, SCHEMA), str(tmp_path))
+    assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == sorted([(0, prose(1, 60)), (0, prose(2, 60)), (5, prose(3, 60)), (5, prose(4, 60))])
+
+
 def test_empty_tables(spark, tmp_path):
     spark.createDataFrame([], SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
