@@ -12,11 +12,15 @@ edit distance decides.
 Windows are as long as the item sought. Only places that share a short run of
 words with the item are embedded: an item within E edits keeps at least one of
 E + 1 equal parts whole, so this drops no match.
+
+Items of few words, which are whole sentences in scripts without spaces between
+words, are sought as exact runs of characters.
 """
 
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -32,6 +36,11 @@ SIMILARITY = 0.8
 LEAST_WORDS = 5
 WALKS, SAMPLED = 6, 3
 ITEM_BYTES = 32 << 20
+LEAST_BYTES = 24  # of items under LEAST_WORDS; about five short words, or eight Chinese characters
+PIECE_BYTES = 1 << 20
+BETWEEN = "[\t-\r \u3000.,:;!?，。、：；！？]+"
+# Thai to Burmese, Khmer, kana, and Chinese characters: scripts that put no space between words.
+UNSPACED = re.compile("[\u0e00-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
 
 
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -86,6 +95,50 @@ def edit_distances(items: np.ndarray, spans: np.ndarray) -> np.ndarray:
     return cost.min(axis=1)
 
 
+def plain(texts: pa.Array) -> list[bytes]:
+    """Lower-case texts with one space for each run of white space and marks."""
+    spaced = pc.replace_substring_regex(pc.utf8_lower(pc.fill_null(texts, "")), BETWEEN, " ")
+    return [t.encode() for t in pc.ascii_trim(spaced, " ").to_pylist()]
+
+
+def cuts_word(before: bytes, after: bytes) -> bool:
+    """Whether a word goes on from the last character of one text to the first of the other."""
+    edge = before[-4:].decode(errors="ignore")[-1:], after[:4].decode(errors="ignore")[:1]
+    return all(c.isalnum() and not UNSPACED.match(c) for c in edge)
+
+
+class ShortItems:
+    """Items sought by exact match: found by a hash of their first bytes, then compared whole."""
+
+    def __init__(self, items: dict[int, bytes]) -> None:
+        self.items: dict[bytes, list[int]] = {}
+        for item, text in items.items():
+            self.items.setdefault(text, []).append(item)
+        self.sizes: dict[bytes, set[int]] = {}
+        for text in self.items:
+            self.sizes.setdefault(text[:LEAST_BYTES], set()).add(len(text))
+        self.keys = np.unique(np.array([self._hashes(start)[0] for start in self.sizes], np.uint64))
+
+    @staticmethod
+    def _hashes(text: bytes) -> np.ndarray:
+        return W.run_hashes(np.frombuffer(text, np.uint8).astype(np.uint64), LEAST_BYTES)
+
+    def find(self, texts: pa.Array) -> Iterator[tuple[int, int, int, int]]:
+        """(text, item, first word, 0) for each item in each text, at its first place."""
+        for nth, text in enumerate(plain(texts) if self.items else ()):
+            seen: set[int] = set()
+            for begin in range(0, len(text), PIECE_BYTES):
+                hashes = self._hashes(text[begin: begin + PIECE_BYTES + LEAST_BYTES - 1])
+                for at in (begin + np.flatnonzero(np.isin(hashes, self.keys))).tolist():
+                    for size in self.sizes.get(text[at: at + LEAST_BYTES], ()):
+                        whole = text[at: at + size]
+                        new = [i for i in self.items.get(whole, ()) if i not in seen]
+                        if new and not cuts_word(text[max(0, at - 4): at], whole) and not cuts_word(whole, text[at + size: at + size + 4]):
+                            seen.update(new)
+                            first = text.count(b" ", 0, at)
+                            yield from ((nth, i, first, 0) for i in new)
+
+
 @dataclass
 class Items:
     """Benchmark items ready for the search: their words, allowed edits, and the parts that lead to them."""
@@ -94,6 +147,7 @@ class Items:
     hashes: np.ndarray
     first: np.ndarray
     parts: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]  # by length: hashes (ascending), item and offset
+    short: ShortItems
 
     @classmethod
     def of(cls, ids: pa.Array, texts: pa.Array) -> Items:
@@ -105,7 +159,9 @@ class Items:
                 runs = W.run_hashes(hashes[a:b], size)
                 found.setdefault(size, []).extend((int(runs[at]), item, at) for at in range(0, len(runs), size))
         parts = {size: tuple(np.array(column, kind) for column, kind in zip(zip(*sorted(rows)), (np.uint64, np.int64, np.int64))) for size, rows in found.items()}
-        return cls(np.array(ids.to_pylist(), np.int64), hashes, first, parts)
+        few = np.flatnonzero(np.diff(first) < LEAST_WORDS)
+        short = {int(i): text for i, text in zip(few, plain(texts.take(pa.array(few)))) if len(text) >= LEAST_BYTES}
+        return cls(np.array(ids.to_pylist(), np.int64), hashes, first, parts, ShortItems(short))
 
     @staticmethod
     def edits(size: int) -> int:
@@ -134,7 +190,7 @@ class Items:
             for a in range(0, len(same), 4096):
                 for t, i, at, cost in self._compare(same[a: a + 4096], int(size), hashes, first, recall):
                     best[t, i] = min(best.get((t, i), (cost, at)), (cost, at))
-        return [(t, i, at, cost) for (t, i), (cost, at) in best.items()]
+        return [*((t, i, at, cost) for (t, i), (cost, at) in best.items()), *self.short.find(texts)]
 
     def _compare(self, places: np.ndarray, size: int, hashes: np.ndarray, first: np.ndarray, recall: float) -> Iterator[tuple[int, int, int, int]]:
         text, item, start = places.T
@@ -172,8 +228,9 @@ def leaks(docs: DataFrame, benchmark: DataFrame, recall: float = 0.99) -> DataFr
     Needs ``doc_id`` and ``text``, and ``item_id`` and ``text``. An item is found
     where a document holds its words with at most a fifth as many word edits as it
     has words; case and the marks . , : ; ! ? do not count. start_word is about
-    where its closest match begins. Items under five words or without id take no
-    part, nor do texts that are NULL. Repeated documents each return their rows,
+    where its closest match begins. Items under five words are found only without
+    edits, and only from LEAST_BYTES on: shorter ones are phrases that any text may
+    hold. Items without id take no part, nor do texts that are NULL. Repeated documents each return their rows,
     repeated items one. Empty tables return no rows.
     """
     spark, found = docs.sparkSession, None
