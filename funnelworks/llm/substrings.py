@@ -1,17 +1,11 @@
-"""Remove long passages that occur more than once, by relative Lempel-Ziv parsing.
-
-Documents are parsed against reference blocks, which are all texts in slices of
-a few megabytes. A block is indexed by the fingerprints of its windows of W
-words. Reading a document from left to right, a factor starts at the first
-window that also stands elsewhere in some block, and grows by a word as long as
-the next window does. Shorter matches never count, and windows across the end of
-a factor are looked up like all others, so the factors cover exactly the words
-inside repeated windows.
-
-Comparing every document with every block would not scale, so the index is dealt
-out by fingerprint. Few windows need to travel: each holds an anchor, the least
-hash of its runs of eight words, and equal windows have equal anchors, so only
-windows whose anchor occurs twice can repeat.
+"""Remove long passages that occur more than once, by counting fingerprints of their windows.
+
+Every window of W words has a fingerprint. Windows whose fingerprint occurs at
+two or more places of the table repeat, and the words they cover are removed.
+
+Few windows need to travel: each holds an anchor, the least hash of its runs of
+eight words, and equal windows have equal anchors, so only windows whose anchor
+occurs twice can repeat.
 """
 
 from __future__ import annotations
