@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BUCKET_BYTES = 32 << 20
+RUN = 1000  # copies of one record that a task deals out at a time
 
 
 def record_size(text: Column) -> Column:
@@ -19,19 +20,39 @@ def record_size(text: Column) -> Column:
     return (F.coalesce(F.octet_length(text), F.lit(0)) + 16).cast("long")
 
 
+def _numbered_copies(rows: DataFrame, tasks: int) -> DataFrame:
+    """Every record with its number among equal ones. They are counted and dealt out again in runs, so no task holds them all."""
+    counted = rows.groupBy("record").agg(F.count("*").alias("copies"))
+    runs = counted.select("record", "copies", F.explode(F.expr(f"sequence(0L, copies - 1, {RUN}L)")).alias("first"))
+    return runs.repartition(tasks, "first", F.col("record").cast("string")) \
+        .select("record", F.explode(F.expr(f"sequence(first, least(copies, first + {RUN}) - 1)")).alias("copy"))
+
+
 def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = 29, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
     """Every row in a random shard at a random place, with row counts at most one apart.
 
     Needs ``doc_id`` and ``text``. Returns all columns and shard (from 0) and slot
     (from 0 in each shard, without gaps); input columns of these names are
     replaced. The same table and seed give the same shuffle. Rows that share an id,
-    NULL included, are spread by their texts. With fewer rows than shards, some shards
+    NULL included, are spread by their texts, and many copies of one text by their number. With fewer rows than shards, some shards
     stay empty; an empty table returns no rows.
     """
     own = [c for c in docs.columns if c not in ("shard", "slot")]
-    rows, size = docs.agg(F.count("*"), F.coalesce(F.sum(record_size(F.col("text"))), F.lit(0))).first()
+    key = F.xxhash64("doc_id", "text", F.lit(seed))
+    sizes = docs.groupBy(key.alias("key")).agg(F.count("*").alias("n"), F.sum(record_size(F.col("text"))).alias("size"))
+    # Keys whose rows alone overfill a bucket are fewer than the buckets.
+    heavy = F.collect_list(F.when((F.col("n") > 1) & (F.col("size") > bucket_bytes), F.col("key")))
+    rows, size, heavy = sizes.agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum("size"), F.lit(0)), heavy).first()
     buckets = size // bucket_bytes + 1
-    scattered = docs.select(F.pmod(F.xxhash64("doc_id", "text", F.lit(seed)), F.lit(buckets)).cast("int").alias("bucket"), F.struct(*own).alias("record"))
+
+    def bucket(hashed: Column) -> Column:
+        return F.pmod(hashed, F.lit(buckets)).cast("int").alias("bucket")
+
+    keyed = docs.select(key.alias("key"), F.struct(*own).alias("record"))
+    scattered = keyed.where(~F.col("key").isin(heavy)).select(bucket(F.col("key")), "record") if heavy else keyed.select(bucket(F.col("key")), "record")
+    if heavy:
+        copies = _numbered_copies(keyed.where(F.col("key").isin(heavy)), buckets)
+        scattered = scattered.union(copies.select(bucket(F.xxhash64(F.col("record").cast("string"), "copy", F.lit(seed))), "record"))
     # One row per bucket: a few bytes for every bucket_bytes of input.
     before = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     starts = scattered.groupBy("bucket").agg(F.count("*").alias("n")).select("bucket", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))

@@ -151,6 +151,16 @@ def test_shards_are_an_even_and_repeatable_shuffle(docs, rows, empty):
     assert sharding.shuffle_into_shards(empty, 4).count() == 0
 
 
+def test_copies_without_id_are_spread_over_shards(spark):
+    rows = [(None, "a copy", i % 2) for i in range(2500)] + [(i, f"text {i}", 0) for i in range(2500)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, part int")
+    found, again = (sharding.shuffle_into_shards(table.repartition(n), 10, bucket_bytes=2000).collect() for n in (2, 5))
+    assert sorted((r.text, r.shard, r.slot) for r in found) == sorted((r.text, r.shard, r.slot) for r in again)
+    assert Counter((r.doc_id, r.text, r.part) for r in found) == Counter(rows)
+    copies = Counter(r.shard for r in found if r.doc_id is None)
+    assert len(copies) == 10 and all(150 < n < 350 for n in copies.values())
+
+
 def test_mix_meets_targets(spark, empty):
     sizes = {"a": 40, "b": 400, "c": 900, None: 30}
     rows = [(i * 10 + n, "w " * (1 + i % 7), s) for n, s in enumerate(sizes) for i in range(sizes[s])]
