@@ -40,6 +40,11 @@ def utc_instant(ntz: Column) -> Column:
     )
 
 
+def wall_clock(micros: Column) -> Column:
+    """Microseconds since 1970 as the UTC wall-clock time (TIMESTAMP_NTZ), whatever the session's time zone."""
+    return F.timestamp_add("MICROSECOND", micros, F.lit("1970-01-01").cast("timestamp_ntz"))
+
+
 def event_date(ntz: Column) -> Column:
     """Calendar date of a wall-clock time."""
     return F.to_date(ntz)

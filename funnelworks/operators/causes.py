@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from funnelworks.functions import percent, round_half_away
+from funnelworks.functions import percent, round_half_away, utc_instant, wall_clock
 from funnelworks.operators import sequence
 from funnelworks.operators.joins import page_steps
 
@@ -83,10 +83,10 @@ def with_repaired_pages(silver: DataFrame, repairs: DataFrame) -> DataFrame:
     return silver.join(found, "page", "left").withColumn("page", F.coalesce("repaired_page", "page")).drop("repaired_page")
 
 
-def abandoned_checkouts(stepped: DataFrame, latest: DataFrame) -> DataFrame:
+def abandoned_checkouts(stepped: DataFrame, latest_micros: int) -> DataFrame:
     """Visits to the last step without a sale within 24 hours before or after, and without a later attempt in that time.
 
-    ``latest`` has one row, the last time of receipt; attempts of the 24 hours
+    ``latest_micros`` is the last time of receipt; attempts of the 24 hours
     before it are still open. Sales are reduced to the first and last of each
     user and day, which is all that a day's distance needs, and the next visit is
     found with ordered chunks, so no task holds a user's whole history.
@@ -94,7 +94,7 @@ def abandoned_checkouts(stepped: DataFrame, latest: DataFrame) -> DataFrame:
     visits = stepped.where("event_ts IS NOT NULL").groupBy("user_id", "event_ts").agg(
         F.min(F.when(F.col("funnel_step") == 4, F.col("page"))).alias("page"), F.max("converted").alias("converted"))
     # In order of falling time, the row before is the next visit.
-    falling = visits.withColumn("order", -F.unix_micros(F.col("event_ts").cast("timestamp")))
+    falling = visits.withColumn("order", -F.unix_micros(utc_instant(F.col("event_ts"))))
     followed = sequence.with_previous(falling, "user_id", ["order"], ["event_ts"]).withColumnRenamed("prev_event_ts", "next_visit_ts")
     attempts = sequence.with_previous(followed.where("page IS NOT NULL").drop("_first", "_chunk", "_pos"), "user_id", ["order"], ["event_ts"])
     day = F.to_date("event_ts")
@@ -103,8 +103,7 @@ def abandoned_checkouts(stepped: DataFrame, latest: DataFrame) -> DataFrame:
         .groupBy("user_id", "day").agg(F.max(F.when(F.col("n") == 1, F.col("last"))).alias("before"), F.max(F.col("n") == 0).alias("same"),
                                        F.min(F.when(F.col("n") == -1, F.col("first"))).alias("after"))
     within = F.expr("same OR before >= event_ts - INTERVAL 24 HOURS OR after <= event_ts + INTERVAL 24 HOURS")
-    last = latest.first()[0]
-    closed = F.col("event_ts") <= F.lit(last).cast("timestamp_ntz") - F.expr("INTERVAL 24 HOURS")
+    closed = F.col("event_ts") <= wall_clock(F.lit(latest_micros)) - F.expr("INTERVAL 24 HOURS")
     again = F.coalesce(F.expr("prev_event_ts <= event_ts + INTERVAL 24 HOURS"), F.lit(False))
     return attempts.where(closed & ~again).withColumn("day", day).join(near, ["user_id", "day"], "left") \
         .where(~F.coalesce(within, F.lit(False))).select("user_id", F.col("event_ts").alias("abandoned_ts"), "page", "next_visit_ts")

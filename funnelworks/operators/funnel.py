@@ -175,27 +175,52 @@ def path_steps(stepped: DataFrame, chunks: int | None = None) -> DataFrame:
         .select("user_id", (F.col("_before") + F.col("_within")).alias("position"), "funnel_step")
 
 
+def _by_path(steps: DataFrame) -> DataFrame:
+    """Each user's path as a 128-bit hash and a length.
+
+    The hash is over (position, step) and combined before the shuffle, so no task holds a user's history.
+    """
+    return steps.groupBy("user_id").agg(*[F.bit_xor(F.xxhash64("position", "funnel_step", F.lit(k))).alias(f"h{k}") for k in (1, 2)],
+                                        F.count("*").alias("steps"))
+
+
+def _written_out(steps: DataFrame, users: DataFrame) -> DataFrame:
+    """The paths of some users as text, e.g. ``1>2>1>4``, with the other columns of ``users``."""
+    entries = F.sort_array(F.collect_list(F.struct("position", "funnel_step")))
+    return steps.join(users, "user_id").groupBy(*users.columns).agg(entries.alias("entries")) \
+        .withColumn("path", F.array_join(F.col("entries.funnel_step").cast("array<string>"), ">")).drop("entries")
+
+
 def top_paths(stepped: DataFrame, n: int = 20, chunks: int | None = None) -> DataFrame:
-    """The ``n`` step paths with most users, e.g. ``1>2>1>4``; ties by path text ascending.
+    """The ``n`` step paths with most users; ties by path text ascending.
 
-    Users with equal paths are found by a 128-bit hash over (position, step), which is
-    combined before the shuffle, so no task holds a user's history. Only paths with
-    at least as many users as the ``n``-th are then written out, each from one of its users.
+    Users with equal paths are found by hash. Only paths with at least as many users as
+    the ``n``-th are then written out, each from one of its users.
     """
     space = Workspace(stepped.sparkSession, "step-paths")
     steps = space.store(path_steps(stepped, chunks), "steps")
-    per_user = steps.groupBy("user_id").agg(*[F.bit_xor(F.xxhash64("position", "funnel_step", F.lit(k))).alias(f"h{k}") for k in (1, 2)])
-    counts = space.store(per_user.groupBy("h1", "h2").agg(F.count("*").alias("users"), F.min("user_id").alias("user_id")), "counts")
+    counts = space.store(_by_path(steps).groupBy("h1", "h2").agg(F.count("*").alias("users"), F.min("user_id").alias("user_id")), "counts")
     least = counts.orderBy(F.desc("users")).limit(n).agg(F.min("users")).first()[0]
     leading = counts.where(F.col("users") >= (least or 0)).select("user_id", "users")
-    entries = F.sort_array(F.collect_list(F.struct("position", "funnel_step")))
-    top = steps.join(leading, "user_id").groupBy("user_id", "users").agg(entries.alias("entries")) \
-        .select(F.array_join(F.col("entries.funnel_step").cast("array<string>"), ">").alias("path"), "users") \
-        .orderBy(F.desc("users"), F.asc("path")).limit(n)
+    top = _written_out(steps, leading).select("path", "users").orderBy(F.desc("users"), F.asc("path")).limit(n)
     return top.select(F.row_number().over(Window.orderBy(F.desc("users"), F.asc("path"))).cast("int").alias("rank"),
                       "path", F.col("users").cast("bigint"))
 
 
+def path_lift(stepped: DataFrame, chunks: int | None = None) -> DataFrame:
+    """Every step path with the conversion rate of its users, against all users whose path has the same length."""
+    space = Workspace(stepped.sparkSession, "path-lift")
+    steps = space.store(path_steps(stepped, chunks), "steps")
+    buyers = stepped.where("converted").select("user_id").distinct().withColumn("buys", F.lit(True))
+    paths = space.store(_by_path(steps).join(buyers, "user_id", "left").groupBy("h1", "h2", "steps").agg(
+        F.count("*").alias("users"), F.count("buys").alias("converted_users"), F.min("user_id").alias("user_id")), "paths")
+    lengths = paths.groupBy("steps").agg(F.sum("users").alias("length_users"), (F.sum("converted_users") / F.sum("users")).alias("length_rate"))
+    rated = _written_out(steps.drop("steps"), paths.drop("h1", "h2")).join(lengths, "steps") \
+        .withColumn("conversion_rate", F.col("converted_users") / F.col("users"))
+    return rated.select("path", F.col("steps").cast("int"), "users", "converted_users", "conversion_rate", "length_users", "length_rate",
+                        F.try_divide("conversion_rate", "length_rate").alias("lift"))
+
+
 # --- Markov chain over user step paths -------------------------------------------------
 
 START, CONVERSION, NULL_STATE = "start", "conversion", "null"

@@ -83,3 +83,22 @@ def pair_counts(df: DataFrame, key: str, order: list[str], value: str,
         .select(F.col(f"_before.{value}").alias("_from"), F.col(f"_first.{value}").alias("_to"))
     return inside.unionByName(across).groupBy(F.col("_from").alias(f"from_{value}"), F.col("_to").alias(f"to_{value}")) \
         .agg(F.count(F.lit(1)).alias("n"))
+
+
+def with_history(df: DataFrame, key: str, order: list[str], value: str, depth: int,
+                 chunks: int | None = None) -> DataFrame:
+    """Every row with its ``depth`` preceding values within ``key``, oldest first, as ``history``.
+
+    The first rows of a key have shorter histories. ``value`` must never be NULL, and
+    be among the order columns, so that ties do not matter. Only the first ``depth`` rows of a chunk look
+    beyond it, into the last values of the key's chunks before.
+    """
+    c = ordered_chunks(df, key, order, chunks)
+    w = Window.partitionBy("_chunk", key).orderBy(*order)
+    local = c.select("*", F.row_number().over(w).alias("_pos"), F.collect_list(value).over(w.rowsBetween(-depth, -1)).alias("_own"))
+    tails = local.groupBy("_chunk", key).agg(F.max_by(F.concat("_own", F.array(value)), "_pos").alias("_tail"))
+    earlier = Window.partitionBy(key).orderBy("_chunk").rowsBetween(-depth, -1)
+    before = tails.select("_chunk", key, F.flatten(F.collect_list("_tail").over(earlier)).alias("_before"))
+    whole = F.when(F.col("_pos") > depth, F.col("_own")).otherwise(F.concat("_before", "_own"))
+    return local.join(before, ["_chunk", key]).withColumn("history", F.slice(whole, F.greatest(F.size(whole) - depth, F.lit(0)) + 1, depth)) \
+        .select(*df.columns, "history")

@@ -58,3 +58,22 @@ def time_to_convert(stepped: DataFrame) -> DataFrame:
     first_conv = entry.join(first.withColumnRenamed("event_ts", "conversion_ts"), "user_id")
     return first_conv.select("user_id", "entry_ts", "conversion_ts",
                              F.expr("timestampdiff(SECOND, entry_ts, conversion_ts)").cast("bigint").alias("seconds"))
+
+
+def periodic_visitors(silver: DataFrame, least_visits: int = 20, least_days: int = 28, even: float = 0.5) -> DataFrame:
+    """Users judged by how evenly their visits fall on the days: variance over mean of the visits per day.
+
+    Visits at random times give a spread near 1, people come in bursts and give more, a
+    clock gives nearly 0 and counts as periodic below ``even``. Only users with
+    enough visits over enough days are judged. Visits are counted per user and day
+    first, so a user with very many of them is spread over the days.
+    """
+    daily = silver.where("event_ts IS NOT NULL").select("user_id", "event_ts").distinct() \
+        .groupBy("user_id", F.to_date("event_ts").alias("day")).agg(F.count(F.lit(1)).alias("n"))
+    users = daily.groupBy("user_id").agg(F.sum("n").alias("visits"), F.sum(F.col("n") * F.col("n")).alias("squares"),
+                                         (F.date_diff(F.max("day"), F.min("day")) + 1).cast("bigint").alias("days"))
+    judged = users.where((F.col("visits") >= least_visits) & (F.col("days") >= least_days))
+    # With sums over the days, variance / mean = (days * squares - visits^2) / (days * visits).
+    visits, days = F.col("visits").cast("double"), F.col("days").cast("double")
+    spread = (days * F.col("squares") - visits * visits) / (days * visits)
+    return judged.select("user_id", "visits", "days", spread.alias("spread"), (spread < even).alias("periodic"))

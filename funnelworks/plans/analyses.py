@@ -9,9 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelworks.operators import causes, delivery, distribution, gold, profile, segments, timeseries, users
+from funnelworks.operators import (
+    causes, delivery, distribution, gold, profile, repairs, segments, shrinkage, summaries, templates, timeseries, users,
+)
 from funnelworks.plans import inputs
-from funnelworks.sources.storage import Workspace, new_workspace, upsert, write_parquet
+from funnelworks.sources.storage import Workspace, list_folder, new_workspace, upsert, write_parquet
 from funnelworks.sources.tables import read_raw_pages
 
 
@@ -47,14 +49,23 @@ def gold_funnel_without_bots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def funnel_metrics_daily(spark: SparkSession, data_dir: str, warehouse: str | None = None,
                          first: str | None = None, last: str | None = None) -> DataFrame:
-    """Gold funnel metrics per event day, stored by day; a run from ``first`` to ``last`` replaces only those days."""
-    silver = inputs.silver(spark, data_dir)
-    if first or last:
-        silver = silver.where(F.to_date("event_ts").between(first or "0001-01-01", last or "9999-12-31"))
-    daily = timeseries.funnel_metrics_daily(silver, inputs.pages(spark, data_dir))
+    """Gold funnel metrics per event day, stored by day; a run from ``first`` to ``last`` replaces only those days.
+
+    A stored day of that range that has no session any more is replaced by one row that counts 0 sessions and names no page.
+    """
     path = f"{warehouse or new_workspace(spark, 'funnel_metrics_daily')}/funnel_metrics_daily"
-    write_parquet(daily, path, partition_by=("event_date",), dynamic=True)
-    return spark.read.schema(daily.schema).parquet(path).select(*daily.columns)
+    pages, silver, rerun = inputs.pages(spark, data_dir), inputs.silver(spark, data_dir), bool(first or last)
+    if rerun:
+        chosen = F.col("event_date").between(first or "0001-01-01", last or "9999-12-31")
+        daily = timeseries.funnel_metrics_daily(silver.withColumn("event_date", F.to_date("event_ts")).where(chosen).drop("event_date"), pages)
+        if list_folder(spark, path):
+            known = spark.read.schema(daily.schema).parquet(path).where(chosen).select("event_date").distinct()
+            gone = known.join(daily.select("event_date"), "event_date", "left_anti").withColumn("session_count", F.lit(0).cast("bigint"))
+            daily = daily.unionByName(gone, allowMissingColumns=True)
+    else:
+        daily = timeseries.funnel_metrics_daily(silver, pages)
+    write_parquet(daily, path, partition_by=("event_date",), dynamic=rerun)
+    return spark.read.schema(daily.schema).parquet(path).where("session_count > 0").select(*daily.columns)
 
 
 def device_metrics_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -200,5 +211,62 @@ def orphan_page_repair(spark: SparkSession, data_dir: str, warehouse: str | None
 
 
 def abandoned_checkouts(spark: SparkSession, data_dir: str) -> DataFrame:
-    latest = inputs.export(spark, data_dir).agg(F.max("received_at").alias("latest"))
-    return causes.abandoned_checkouts(inputs.stepped(spark, data_dir), latest)
+    return causes.abandoned_checkouts(inputs.stepped(spark, data_dir), inputs.last_receipt(spark, data_dir))
+
+
+# Summaries that answer any date range
+
+RANGE_DAYS = 28
+
+
+def _stored_summary(daily: DataFrame, name: str, warehouse: str | None) -> DataFrame:
+    path = f"{warehouse or new_workspace(daily.sparkSession, name)}/{name}"
+    daily.write.mode("overwrite").parquet(path)
+    return daily.sparkSession.read.parquet(path)
+
+
+def step_audience_overlap(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Store each day's audiences as daily_audiences, and compare every two steps over the 28 days up to each day."""
+    daily = _stored_summary(summaries.daily_audiences(inputs.stepped(spark, data_dir)), "daily_audiences", warehouse)
+    return summaries.audience_overlap(summaries.trailing_ranges(daily, RANGE_DAYS))
+
+
+def duration_quantiles_by_range(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Store each day's durations as daily_durations, and report their percentiles over the 28 days up to each day."""
+    daily = _stored_summary(summaries.daily_durations(inputs.stepped(spark, data_dir)), "daily_durations", warehouse)
+    return summaries.duration_quantiles(summaries.trailing_ranges(daily, RANGE_DAYS))
+
+
+# Rhythm, templates, shrunk rates and repairs
+
+def periodic_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return users.periodic_visitors(inputs.silver(spark, data_dir))
+
+
+def orphan_path_templates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return templates.orphan_path_templates(inputs.silver(spark, data_dir), inputs.pages(spark, data_dir))
+
+
+def device_ranking_shrunk(spark: SparkSession, data_dir: str) -> DataFrame:
+    return shrinkage.device_ranking_shrunk(inputs.silver(spark, data_dir))
+
+
+def daily_metrics_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
+    return repairs.daily_metrics_as_known(inputs.export(spark, data_dir))
+
+
+def event_time_repair(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Store silver sessions with repaired times as repaired_sessions, and report what the repair changes per day."""
+    stored = _stored_summary(repairs.repaired_sessions(inputs.bronze(spark, data_dir)), "repaired_sessions", warehouse)
+    return repairs.event_time_repair(stored)
+
+
+def trusted_funnel(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """The funnel after each correction. The sessions left at the end are stored as trusted_sessions."""
+    pages, out = inputs.pages(spark, data_dir), None
+    stages = repairs.trusted_stages(inputs.bronze(spark, data_dir), pages, Workspace(spark, "trusted_funnel"))
+    stages["trusted"] = _stored_summary(stages["trusted"], "trusted_sessions", warehouse)
+    for name, sessions in stages.items():
+        found = repairs.stage_funnel(sessions, pages, name)
+        out = found if out is None else out.union(found)
+    return out

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from funnelworks.config import DEFAULT_RULES, Rules
 from funnelworks.operators.joins import with_step
@@ -21,6 +22,11 @@ def export(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_web_sessions(spark, data_dir)
 
 
+def last_receipt(spark: SparkSession, data_dir: str) -> int:
+    """The latest time of receipt in the export, in microseconds since 1970; 0 if it is empty."""
+    return export(spark, data_dir).agg(F.coalesce(F.max(F.unix_micros("received_at")), F.lit(0))).first()[0]
+
+
 def pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_pages(read_raw_pages(spark, data_dir))
 

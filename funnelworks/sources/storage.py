@@ -43,6 +43,13 @@ def new_workspace(spark: SparkSession, job: str) -> str:
     return path
 
 
+def list_folder(spark: SparkSession, path: str, pattern: str = "*") -> list[str]:
+    """Names in a folder, sorted; none if the folder is missing."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    found = folder.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(spark._jvm.org.apache.hadoop.fs.Path(folder, pattern))
+    return sorted(f.getPath().getName() for f in found or [])
+
+
 class Workspace:
     """Working tables of one run, under the shared folder.
 

@@ -27,7 +27,7 @@ def session(n, page="/", device="Mobile", seconds=10, click=True, sale=False, ts
 
 
 SESSIONS = [session(1), session(2, seconds=15, sale=True), session(3, "/buy", " mobile ", 9000, click=False), session(4, "/lost", "desktop", -1, ts="never"), session(5, seconds=2, click=None)]
-PAGES = [{"page_id": 1, "page": "/", "funnel_step": 1, "step_name": " Awareness "}, {"page_id": 2, "page": "/buy", "funnel_step": 4, "step_name": "Decision"}, {"page_id": None, "page": "/lost", "funnel_step": 2, "step_name": "Old"}]
+PAGES = [{"page_id": 1, "page": "/", "funnel_step": 1, "step_name": " Arrive "}, {"page_id": 2, "page": "/buy", "funnel_step": 4, "step_name": "Checkout"}, {"page_id": None, "page": "/lost", "funnel_step": 2, "step_name": "Old"}]
 
 
 def test_json_files_to_gold(spark, tmp_path):
@@ -35,7 +35,7 @@ def test_json_files_to_gold(spark, tmp_path):
     (tmp_path / "pages.json").write_text("\n".join(map(json.dumps, PAGES)))
     for _ in range(2):
         rows = ingest.json_files_to_gold(spark, str(tmp_path / "sessions.json"), str(tmp_path / "pages.json"), str(tmp_path / "warehouse")).collect()
-        assert [tuple(r) for r in rows] == [("/", 1, "Awareness", 3, 9.0, 2, 1, 33.3), ("/buy", 4, "Decision", 1, None, 0, 0, 0.0), ("/lost", None, None, 1, None, 1, 0, 0.0)]
+        assert [tuple(r) for r in rows] == [("/", 1, "Arrive", 3, 9.0, 2, 1, 33.3), ("/buy", 4, "Checkout", 1, None, 0, 0, 0.0), ("/lost", None, None, 1, None, 1, 0, 0.0)]
         bad = spark.table(f"{core.NAMESPACE}.quarantined_lines").collect()
         assert sorted(r.reject_reason for r in bad) == ["blank", "malformed", "missing_key"]
         assert all(r.file_name.endswith("sessions.json") for r in bad)
@@ -92,6 +92,12 @@ def test_replayed_batches_replace_their_earlier_load(spark, tmp_path):
     assert counts() == {"/": 2, "/lost": 1}
     incremental.load_batches(delivered(spark, [(1, session(1, user_id=None))]), store)
     assert counts() == {"/lost": 1}
+    assert len(incremental.current_loads(spark, store)) == 4
+    assert len(incremental.compact(spark, store)) == 8
+    assert counts() == {"/lost": 1} and len(incremental.current_loads(spark, store)) == 1
+    incremental.load_batches(delivered(spark, [(1, session(1)), (3, session(5))]), store)
+    assert counts() == {"/": 2, "/lost": 1}
+    assert sorted((r.batch_id, r.session_id) for r in incremental.silver_from_store(spark, store).collect()) == [(1, "s1"), (2, "s3"), (3, "s5")]
 
 
 def test_daily_rerun_replaces_only_its_days(spark, sf001, tmp_path):
@@ -100,6 +106,17 @@ def test_daily_rerun_replaces_only_its_days(spark, sf001, tmp_path):
     assert sorted(map(str, first)) == sorted(map(str, again))
 
 
+def test_daily_rerun_clears_a_day_without_sessions(spark, tmp_path):
+    def run(rows, *days):
+        spark.createDataFrame([tuple(s[f.name] for f in RAW_SESSIONS_SCHEMA) for s in rows], RAW_SESSIONS_SCHEMA).write.mode("overwrite").parquet(f"{tmp_path}/web_sessions.parquet")
+        return {(str(r.event_date), r.page): r.session_count for r in analyses.funnel_metrics_daily(spark, str(tmp_path), f"{tmp_path}/w", *days).collect()}
+
+    spark.createDataFrame([tuple(p.values()) for p in PAGES], RAW_PAGES_SCHEMA).write.parquet(f"{tmp_path}/funnel_pages.parquet")
+    early, late = session(1, ts="2024-01-15 10:00:00"), session(2, ts="2024-01-17 10:00:00")
+    assert run([early, late]) == {("2024-01-15", "/"): 1, ("2024-01-17", "/"): 1}
+    assert run([late, late], "2024-01-15", "2024-01-16") == {("2024-01-17", "/"): 1}
+
+
 def test_upsert_keeps_other_keys(spark, tmp_path):
     for rows in ([("a", 1), ("b", 1)], [("b", 2), ("c", 2)]):
         found = upsert(spark.createDataFrame(rows, "k string, n int"), f"{tmp_path}/t", "k", Workspace(spark, "test"))
