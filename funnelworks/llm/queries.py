@@ -12,7 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelworks.llm import decontaminate, extraction, langid, mixing, neighbours, sharding, simhash, substrings, urls, wavelet
+from funnelworks.llm import codes, decontaminate, extraction, langid, mixing, neighbours, quality, sharding, simhash, substrings, urls, wavelet
+from funnelworks.operators.joins import bounded_broadcast
 from funnelworks.sources.storage import Workspace
 
 
@@ -103,3 +104,27 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page by its URL."""
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
     return urls.judge(table(spark, data_dir, "pages").select("page_id", "url"), rules).drop("url")
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compress every vector to four bytes, with the squared error of each one and of all vectors of its label."""
+    space = Workspace(spark, "vector-codes")
+    rows = table(spark, data_dir, "embeddings").where(codes.usable("embedding")) \
+        .select(F.col("vec_id").alias("id"), "label", codes.scaled("embedding").alias("vector"))
+    books = codes.train(rows, space, parts=4, size=256, rounds=4)
+    coded = space.store(codes.encode(rows, books).drop("vector"), "codes")
+    labels = coded.groupBy("label").agg(F.sum("error").alias("label_error")).withColumnRenamed("label", "of_label")
+    return coded.join(bounded_broadcast(labels), F.col("label").eqNullSafe(F.col("of_label"))) \
+        .select(F.col("id").alias("vec_id"), F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(books.digest()).alias("codebooks_sha256"))
+
+
+GOOD_FROM = 0.3
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document's quality with a model learned from four fifths of the labelled ones."""
+    held = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    described = Workspace(spark, "quality").store(quality.statistics(table(spark, data_dir, "documents")), "statistics")
+    labels = table(spark, data_dir, "labels").select("doc_id", F.col("quality").alias("label"))
+    model = quality.train(described.where(~held).join(labels, "doc_id"))
+    return quality.score(described, model).select("doc_id", held.alias("held_out"), "score", (F.col("score") >= GOOD_FROM).cast("int").alias("predicted"))
