@@ -191,17 +191,38 @@ def _written_out(steps: DataFrame, users: DataFrame) -> DataFrame:
         .withColumn("path", F.array_join(F.col("entries.funnel_step").cast("array<string>"), ">")).drop("entries")
 
 
+MANY_PATHS = 1000  # equally common paths that are written out in full
+
+
+def _first_by_text(steps: DataFrame, paths: DataFrame, n: int, space: Workspace) -> DataFrame:
+    """Those of ``paths`` (one user each) whose text can be among the ``n`` first.
+
+    Ever longer beginnings are compared, so long paths are only written out while they can still win.
+    """
+    reach = 16
+    while paths.count() > max(MANY_PATHS, n):
+        begins = _written_out(steps.where(F.col("position") <= reach + 1), paths)
+        # A longer path keeps the sign that follows, so that beginnings compare as the whole texts do.
+        text = F.substring_index("path", ">", reach)
+        begins = begins.withColumn("path", F.when(text != F.col("path"), F.concat(text, F.lit(">"))).otherwise(text))
+        begins = space.store(begins, f"begins{reach}")
+        last = begins.orderBy("path").limit(n).agg(F.max("path")).first()[0]
+        paths, reach = begins.where(F.col("path") <= last).drop("path"), 2 * reach
+    return paths
+
+
 def top_paths(stepped: DataFrame, n: int = 20, chunks: int | None = None) -> DataFrame:
     """The ``n`` step paths with most users; ties by path text ascending.
 
     Users with equal paths are found by hash. Only paths with at least as many users as
-    the ``n``-th are then written out, each from one of its users.
+    the ``n``-th are then written out, each from one of its users, and of those with just as many only the first ones.
     """
     space = Workspace(stepped.sparkSession, "step-paths")
     steps = space.store(path_steps(stepped, chunks), "steps")
     counts = space.store(_by_path(steps).groupBy("h1", "h2").agg(F.count("*").alias("users"), F.min("user_id").alias("user_id")), "counts")
     least = counts.orderBy(F.desc("users")).limit(n).agg(F.min("users")).first()[0]
-    leading = counts.where(F.col("users") >= (least or 0)).select("user_id", "users")
+    tied = _first_by_text(steps, counts.where(F.col("users") == (least or 0)).select("user_id", "users"), n, space)
+    leading = counts.where(F.col("users") > (least or 0)).select("user_id", "users").union(tied)
     top = _written_out(steps, leading).select("path", "users").orderBy(F.desc("users"), F.asc("path")).limit(n)
     return top.select(F.row_number().over(Window.orderBy(F.desc("users"), F.asc("path"))).cast("int").alias("rank"),
                       "path", F.col("users").cast("bigint"))

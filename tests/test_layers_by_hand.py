@@ -56,6 +56,8 @@ def test_gold_and_quality_answers(spark):
     ('{"session_id":"a","user_id":"b"}\r', None), ('{"session_id":"a","user_id":"b"}\t', None), (' {"session_id":"a","user_id":"b"}', None),
     ('{"session_id":"a","user_id":"b","x":' + "[" * 40 + "]" * 40 + "}", None), ('{"session_id":"a","user_id":"' + "b" * 40_000 + '"}', None),
     ('{"session_id":"a","user_id":"b"}}', "malformed"), ('{"session_id":"a","user_id":"b"}]', "malformed"), ('{"a":1}{"b":2}', "malformed"), ('{"a":1},{"b":2}', "malformed"),
+    ('{"session_id":"a","user_id":"b","x":1,"x":2,"c":{"y":1,"y":2}}', None), ('{"session_id":"a","session_id":null,"user_id":"b"}', None),
+    ("{'session_id':'a','user_id':'b'}", "malformed"), ('{"session_id":"a","user_id":"b","x":NaN}', "malformed"),
     ("null", "malformed"), ("[{}]", "malformed"), ('{"a":', "malformed"), ("<html>", "malformed"), (" \t", "blank"), ("{}", "missing_key"),
     ('{"session_id":"a","user_id":"b","duration_sec":"84s"}', "bad_value"), ('{"session_id":"a","user_id":"b","converted":"yes"}', "bad_value"),
 ])
@@ -132,6 +134,29 @@ def test_reloaded_batch_replaces_its_rejected_lines(spark, tmp_path):
         assert stored == ({1, 2} if second == "{" else {1})
 
 
+def test_reloaded_feed_adds_its_sessions_once(spark, tmp_path):
+    spark.sql(f"DROP TABLE IF EXISTS {core.NAMESPACE}.raw_sessions")
+    lines = [(1, 1, session(1)), (2, 1, session(1)), (3, 2, session(2))]
+    schema = "line_no long, batch_id long, file_name string, line string"
+
+    def load(rows):
+        ingest.quarantine_feed(spark.createDataFrame([(n, b, "f", json.dumps(s)) for n, b, s in rows], schema), str(tmp_path))
+        return sorted(r.session_id for r in spark.table(f"{core.NAMESPACE}.raw_sessions").collect())
+
+    assert load(lines) == load(lines) == ["s1", "s1", "s2"]
+    assert load([(4, 2, session(3))]) == ["s1", "s1", "s3"]
+    assert load([(5, 3, session(1))]) == ["s1", "s1", "s1", "s3"]
+    assert load([(1, 1, session(4))]) == ["s1", "s3", "s4"]
+
+
+def test_fields_that_lines_really_hold(spark):
+    lines = ['{"duration_sec":"84","x":[1],"x":[2]}', '{"duration_sec":84.5,"Page":null}', '{"duration_sec":8,"x":{"y":1}}', '{"x":[1]}}', "[1]", "", '{"duration_sec":true,"duration_sec":"1"}']
+    feed = spark.createDataFrame([(n, 10 + n, "f", line) for n, line in enumerate(lines)], "line_no long, batch_id long, file_name string, line string")
+    assert sorted(map(tuple, ingest.field_types(feed).collect())) == [
+        ("Page", "null", False, 1, 11, 11), ("duration_sec", "boolean", True, 1, 16, 16), ("duration_sec", "number", True, 2, 11, 12), ("duration_sec", "string", True, 2, 10, 16),
+        ("x", "array", False, 1, 10, 10), ("x", "object", False, 1, 12, 12)]
+
+
 def test_erased_users_leave_every_layer(spark, tmp_path):
     sessions = [session(1), session(1, "/buy"), session(2), session(2), session(3, user_id=None)]
     raw = spark.createDataFrame([tuple(s[f.name] for f in RAW_SESSIONS_SCHEMA) for s in sessions], RAW_SESSIONS_SCHEMA)

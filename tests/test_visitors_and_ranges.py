@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from funnelworks.operators import causes, forecast, shrinkage, summaries, templates, visits
+from funnelworks.operators import funnel as operators_funnel
 from funnelworks.plans import analyses, funnel
 from funnelworks.plans import reference_sql as R
 from funnelworks.streaming import progress
@@ -84,6 +85,18 @@ def test_history_across_chunks(spark):
     assert sorted((r.user_id, r.event_ts, r.next_step, list(r.history)) for r in found) == sorted(expected)
 
 
+def test_common_paths_where_all_are_equally_common(spark, monkeypatch):
+    monkeypatch.setattr(operators_funnel, "MANY_PATHS", 5)
+    rng = random.Random(4)
+    paths = {n: [rng.choice([1, 2, 12, 20]) for _ in range(rng.choice([1, 3, 17, 18, 40]))] for n in range(80)}
+    paths |= {100 + n: [1, 2] * 20 + [n + 3] for n in range(12)}
+    rows = [(f"u{n}", dt.datetime(2024, 1, 1) + dt.timedelta(seconds=i), "s", step) for n, path in paths.items() for i, step in enumerate(path)]
+    texts = sorted(">".join(str(s) for i, s in enumerate(p) if not i or p[i - 1] != s) for p in paths.values())
+    count = {t: texts.count(t) for t in texts}
+    found = operators_funnel.top_paths(spark.createDataFrame(rows, "user_id string, event_ts timestamp_ntz, session_id string, funnel_step int"), 15).collect()
+    assert [(r.path, r.users) for r in found] == sorted(count.items(), key=lambda x: (-x[1], x[0]))[:15]
+
+
 def brute_templates(pages, most):
     parts = {p: p.replace("#", "?").split("?")[0].split("/") for p in pages}
     for depth in range(2, max(map(len, parts.values()))):
