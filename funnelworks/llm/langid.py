@@ -21,11 +21,13 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from funnelworks.llm import words as W
+from funnelworks.operators.joins import bounded_broadcast
 
 UNKNOWN = "und"
 WORD_START = "▁"  # the vocabulary's mark for the start of a word
-LONGEST = 32  # letters of a word segmented at once; longer words are cut there, so that no product underflows
-MEMO_WORDS = 500_000  # whose scores a task remembers
+SHORT = 32  # letters up to which no probability underflows; longer words are scaled up on the way
+MEMO_WORDS = 200_000  # whose scores a task remembers
+CELLS = 1 << 17  # letters looked at together
 UNSEEN_CHAR = 1e-7  # probability of a character that no piece covers
 BASE = np.uint64(0x9E3779B97F4A7C15)  # odd base of the rolling hash of characters
 
@@ -60,24 +62,21 @@ class Model:
 
     def word_scores(self, words: list[str]) -> np.ndarray:
         """Log probability of each word in each language, over all its segmentations."""
-        parts = [(i, p) for i, w in enumerate(words) for p in self._parts(w)]
-        owner = np.fromiter((i for i, _ in parts), np.int64, len(parts))
-        codes, sizes = _codes([p for _, p in parts])
-        scores = np.zeros((len(words), len(self.languages)))
-        begins = np.cumsum(sizes) - sizes
-        for low in range(0, LONGEST + 1, 4):  # words of like length together, to pad little
-            some = np.flatnonzero((sizes > low) & (sizes <= low + 4))
-            if len(some):
-                width = int(sizes[some].max())
-                at = np.minimum(begins[some, None] + np.arange(width), len(codes) - 1)
-                np.add.at(scores, owner[some], self._forward(codes[at], sizes[some]))
+        sizes = np.fromiter(map(len, words), np.int64, len(words)) + 1
+        order, scores, done = np.argsort(sizes, kind="stable"), np.zeros((len(words), len(self.languages))), 0
+        while done < len(words):  # words of like length together, to pad little
+            low = int(sizes[order[done]])
+            most = max(1, CELLS // (low + low // 4 + 4))
+            some = order[done: done + most]
+            some = some[sizes[some] <= low + low // 4 + 3]
+            codes, _ = _codes([WORD_START + words[i] for i in some])
+            begins = np.cumsum(sizes[some]) - sizes[some]
+            width = int(sizes[some[-1]])
+            at = np.minimum(begins[:, None] + np.arange(width), len(codes) - 1)
+            scores[some] = (self._forward if width <= SHORT else self._forward_long)(codes[at], sizes[some])
+            done += len(some)
         return scores
 
-    @staticmethod
-    def _parts(word: str) -> Iterator[str]:
-        word = WORD_START + word
-        return (word[a: a + LONGEST] for a in range(0, len(word), LONGEST))
-
     def _forward(self, codes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         hashes, width = _rolling(codes), codes.shape[1]
         reach = np.zeros((width + 1, len(codes), len(self.languages)))
@@ -92,6 +91,33 @@ class Model:
                 reach[end, known] += reach[end - size, known] * self.chances[slot[known]]
         return np.log(reach[sizes, np.arange(len(codes))])
 
+    def _forward_long(self, codes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """The same for words of any length. Only the latest probabilities are kept, and scaled up every few letters."""
+        out = np.zeros((len(codes), len(self.languages)))
+        for low in range(0, len(codes), 256):
+            out[low: low + 256] = self._scaled_forward(codes[low: low + 256], sizes[low: low + 256])
+        return out
+
+    def _scaled_forward(self, codes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        hashes, back = _rolling(codes), np.arange(self.longest, 0, -1)
+        power = np.cumprod(np.concatenate([[np.uint64(1)], np.full(self.longest, BASE)]))[back]
+        reach, scale, out = np.zeros((len(codes), self.longest, len(self.languages))), np.zeros((len(codes), len(self.languages))), np.zeros((len(codes), len(self.languages)))
+        reach[:, -1] = 1.0
+        for start in range(0, codes.shape[1], 16):
+            ends = np.arange(start + 1, min(start + 16, codes.shape[1]) + 1)
+            begins = ends[:, None] - back
+            piece = hashes[:, ends, None] - hashes[:, np.maximum(begins, 0)] * power
+            slot = np.minimum(np.searchsorted(self.keys, piece), len(self.keys) - 1)
+            chance = np.where(((self.keys[slot] == piece) & (begins >= 0))[..., None], self.chances[slot], 0.0)
+            for nth, end in enumerate(ends):
+                new = (reach * chance[:, nth]).sum(axis=1) + reach[:, -1] * UNSEEN_CHAR
+                reach = np.concatenate([reach[:, 1:], new[:, None]], axis=1)
+                over = sizes == end
+                out[over] = np.log(new[over]) + scale[over]
+            most = reach.max(axis=1)
+            reach, scale = reach / most[:, None], scale + np.log(most)
+        return out
+
 
 def legible(text: Column) -> Column:
     """Whether a text has a letter; NULL has none."""
@@ -100,10 +126,10 @@ def legible(text: Column) -> Column:
 
 def sample_labelled(docs: DataFrame, per_language: int) -> DataFrame:
     """About ``per_language`` labelled texts of each language, chosen by a hash of their id; all, where there are fewer."""
-    labelled = docs.where("lang IS NOT NULL AND text IS NOT NULL")
+    labelled = docs.select("doc_id", "lang", "text").where("lang IS NOT NULL AND text IS NOT NULL")
     sizes = labelled.groupBy("lang").agg(F.count("*").alias("n"))
     share = (F.xxhash64("doc_id", F.lit("language")).cast("double") / F.lit(2.0**64) + 0.5)
-    return labelled.join(F.broadcast(sizes), "lang").where(share * F.col("n") < per_language).select("lang", "text")
+    return labelled.join(bounded_broadcast(sizes), "lang").where(share * F.col("n") < per_language).select("lang", "text")
 
 
 def train(docs: DataFrame, vocabulary_file: str, per_language: int = 1500, smoothing: float = 0.5) -> Model:
@@ -171,6 +197,7 @@ def identify(docs: DataFrame, model: Model, keep: tuple[str, ...] = ("doc_id",))
                 yield pa.RecordBatch.from_arrays([
                     *[rows.column(c) for c in keep], pa.array([model.languages[b] if ok else UNKNOWN for b, ok in zip(best, legible)], pa.string()), pa.array(np.where(legible, score, 0.0)),
                 ], [*keep, "lang_pred", "score"])
+        W.release_memory()
 
     if not model.languages:
         return docs.select(*keep, F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))

@@ -13,9 +13,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from funnelworks.llm.columns import set_aside
+from funnelworks.llm.sharding import numbered_copies
+
 # Weight at the start and at the end of training, for the first, second and third source, then again.
 SCHEDULES = ((7.0, 3.0), (2.0, 2.0), (0.5, 1.5))
 BUCKET_ROWS = 20_000
+RESULTS = ("mix_size", "mix_source_size", "mix_target", "mix_passes", "mix_times")
 
 
 def word_count(text: Column) -> Column:
@@ -50,6 +54,23 @@ def targets(sources: DataFrame, schedules: tuple[tuple[float, float], ...] = SCH
         .select("source", "mix_source_size", "mix_target", "first_weight", "last_weight")
 
 
+def _ordered(docs: DataFrame, seed: int) -> tuple[DataFrame, int]:
+    """Every row with a random but repeatable place, ``mix_order``, and the number of buckets for them.
+
+    Many rows of one id and text get different places by their number.
+    """
+    order = F.xxhash64("doc_id", "text", F.lit(seed))
+    # Keys that alone overfill a bucket are fewer than the buckets.
+    rows, many = docs.groupBy(order.alias("key")).agg(F.count("*").alias("n")) \
+        .agg(F.coalesce(F.sum("n"), F.lit(0)), F.collect_list(F.when(F.col("n") > BUCKET_ROWS, F.col("key")))).first()
+    buckets = rows // BUCKET_ROWS + 1
+    if not many:
+        return docs.withColumn("mix_order", order), buckets
+    copies = numbered_copies(docs.where(order.isin(many)).select(F.struct(*docs.columns).alias("record")), buckets)
+    return docs.where(~order.isin(many)).withColumn("mix_order", order) \
+        .union(copies.select("record.*", F.xxhash64("record.doc_id", "record.text", "copy", F.lit(seed)))), buckets
+
+
 def mix(docs: DataFrame, schedules: tuple[tuple[float, float], ...] = SCHEDULES, most: float = 3.0, seed: int = 17) -> DataFrame:
     """How often each document is taken, and when.
 
@@ -64,11 +85,11 @@ def mix(docs: DataFrame, schedules: tuple[tuple[float, float], ...] = SCHEDULES,
     """
     # A source's words before each document: totals of hashed buckets first, then a running sum within the bucket,
     # so that no task holds a whole source.
-    buckets = docs.count() // BUCKET_ROWS + 1
-    order = F.xxhash64("doc_id", "text", F.lit(seed))
-    placed = docs.withColumns({
-        "mix_size": word_count(F.col("text")), "mix_order": order,
-        "mix_bucket": F.floor((order.cast("double") / F.lit(2.0**64) + 0.5) * buckets),
+    docs, back = set_aside(docs.select(*[c for c in docs.columns if c.lower() not in RESULTS]), "doc_id", "text", "source")
+    ordered, buckets = _ordered(docs, seed)
+    placed = ordered.withColumns({
+        "mix_size": word_count(F.col("text")),
+        "mix_bucket": F.floor((F.col("mix_order").cast("double") / F.lit(2.0**64) + 0.5) * buckets),
         "mix_key": F.coalesce(F.concat(F.lit("="), F.col("source")), F.lit("")),
     })
     totals = placed.groupBy("mix_key", "source", "mix_bucket").agg(F.sum("mix_size").alias("words"))
@@ -79,9 +100,7 @@ def mix(docs: DataFrame, schedules: tuple[tuple[float, float], ...] = SCHEDULES,
     starts = starts.join(wanted, "mix_key")
 
     running = F.sum("mix_size").over(Window.partitionBy("mix_key", "mix_bucket").orderBy("mix_order", "doc_id").rowsBetween(Window.unboundedPreceding, 0))
-    own = [c for c in docs.columns if c not in ("mix_source_size", "mix_target")]
-    lined = placed.select(*own, *[c for c in ("mix_size", "mix_order", "mix_bucket", "mix_key") if c not in own]) \
-        .join(starts, ["mix_key", "mix_bucket"]).withColumn("middle", F.col("mix_start") + running - F.col("mix_size") / 2)
+    lined = placed.join(starts, ["mix_key", "mix_bucket"]).withColumn("middle", F.col("mix_start") + running - F.col("mix_size") / 2)
     passes = F.when(F.col("mix_source_size") > 0, F.greatest(F.lit(0), F.ceil((F.col("mix_target") - F.col("middle")) / F.col("mix_source_size")))).otherwise(0).cast("int")
 
     def due(nth: Column) -> Column:
@@ -91,13 +110,11 @@ def mix(docs: DataFrame, schedules: tuple[tuple[float, float], ...] = SCHEDULES,
         return share * (first + last) / (first + F.sqrt(first * first + (last - first) * (first + last) * share))
 
     times = F.when(F.col("mix_passes") > 0, F.transform(F.sequence(F.lit(0), F.col("mix_passes") - 1), due)).otherwise(F.array().cast("array<double>"))
-    keep = [c for c in own if c not in ("mix_size", "mix_passes", "mix_times")]
-    return lined.withColumn("mix_passes", passes).withColumn("mix_times", times) \
-        .select(*keep, "mix_size", "mix_source_size", "mix_target", "mix_passes", "mix_times")
+    return lined.withColumn("mix_passes", passes).withColumn("mix_times", times).select(*back, *RESULTS)
 
 
 def in_training_order(mixed: DataFrame) -> DataFrame:
     """One row for each time a document is taken, sorted by that time over all partitions, with the document's own columns."""
-    own = [c for c in mixed.columns if not c.startswith("mix_")]
-    taken = mixed.select(*own, F.explode("mix_times").alias("mix_time"))
-    return taken.repartitionByRange("mix_time", "doc_id").sortWithinPartitions("mix_time", "doc_id").select(*own)
+    docs, back = set_aside(mixed.select(*[c for c in mixed.columns if c not in RESULTS[:-1]]), "doc_id", "mix_times")
+    taken = docs.withColumn("mix_times", F.explode("mix_times"))
+    return taken.repartitionByRange("mix_times", "doc_id").sortWithinPartitions("mix_times", "doc_id").select(*back).drop("mix_times")

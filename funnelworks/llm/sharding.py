@@ -20,7 +20,7 @@ def record_size(text: Column) -> Column:
     return (F.coalesce(F.octet_length(text), F.lit(0)) + 16).cast("long")
 
 
-def _numbered_copies(rows: DataFrame, tasks: int) -> DataFrame:
+def numbered_copies(rows: DataFrame, tasks: int) -> DataFrame:
     """Every record with its number among equal ones. They are counted and dealt out again in runs, so no task holds them all."""
     counted = rows.groupBy("record").agg(F.count("*").alias("copies"))
     runs = counted.select("record", "copies", F.explode(F.expr(f"sequence(0L, copies - 1, {RUN}L)")).alias("first"))
@@ -37,7 +37,7 @@ def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = 29, bucket_byt
     NULL included, are spread by their texts, and many copies of one text by their number. With fewer rows than shards, some shards
     stay empty; an empty table returns no rows.
     """
-    own = [c for c in docs.columns if c not in ("shard", "slot")]
+    own = [c for c in docs.columns if c.lower() not in ("shard", "slot")]
     key = F.xxhash64("doc_id", "text", F.lit(seed))
     sizes = docs.groupBy(key.alias("key")).agg(F.count("*").alias("n"), F.sum(record_size(F.col("text"))).alias("size"))
     # Keys whose rows alone overfill a bucket are fewer than the buckets.
@@ -51,7 +51,7 @@ def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = 29, bucket_byt
     keyed = docs.select(key.alias("key"), F.struct(*own).alias("record"))
     scattered = keyed.where(~F.col("key").isin(heavy)).select(bucket(F.col("key")), "record") if heavy else keyed.select(bucket(F.col("key")), "record")
     if heavy:
-        copies = _numbered_copies(keyed.where(F.col("key").isin(heavy)), buckets)
+        copies = numbered_copies(keyed.where(F.col("key").isin(heavy)), buckets)
         scattered = scattered.union(copies.select(bucket(F.xxhash64(F.col("record").cast("string"), "copy", F.lit(seed))), "record"))
     # One row per bucket: a few bytes for every bucket_bytes of input.
     before = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)

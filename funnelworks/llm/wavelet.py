@@ -41,12 +41,18 @@ class WordEncoder:
 
     For tokenizers that ignore case, drop white space and never join letters to
     . , : ; ! or ?; others are refused. Up to ``memo`` words are remembered, by a
-    64-bit hash; then the memory starts afresh.
+    64-bit hash; then the memory starts afresh. Words are lower-cased first, so
+    that fewer forms are encoded, except where that could change their ids: before combining
+    marks, which some small letters join and capitals don't, and in special tokens.
     """
 
-    def __init__(self, path: str, memo: int = 2_000_000):
+    def __init__(self, path: str, memo: int = 500_000):
         self.tokenizer = Tokenizer.from_file(path)
         self.memo = memo
+        self.exact = np.arange(256) >= 0xCC  # in UTF-8, characters from U+0300 on, where combining marks begin
+        for token in self.tokenizer.get_added_tokens_decoder().values():
+            first = token.content[:1]
+            self.exact[[first.lower().encode()[0], first.upper().encode()[0]]] = True
         self.forget()
         if [i for ids in self._encode(["ab", ".", "c"]) for i in ids] != self._whole([" Ab.C "])[0]:
             raise ValueError(f"{path} depends on case or on how words and marks are joined")
@@ -56,7 +62,7 @@ class WordEncoder:
 
     def _encode(self, words: list[str]) -> list[list[int]]:
         """Ids of each word. Lower-case ASCII letters need no normalising, so they go straight to the merges."""
-        plain = [w.isascii() and w.isalpha() for w in words]
+        plain = [w.isascii() and w.isalpha() and w.islower() for w in words]
         others = iter(self._whole([w for w, p in zip(words, plain) if not p]))
         merge = self.tokenizer.model.tokenize
         return [[t.id for t in merge(w)] if p else next(others) for w, p in zip(words, plain)]
@@ -80,7 +86,8 @@ class WordEncoder:
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids, each text closed by ``end_id``, and the number of ids per text."""
-        words = W.split(texts).folded()
+        words = W.split(texts)
+        words = words.folded(words.holding(self.exact))
         keys, first, which = W.distinct(words.hashes())
         slot = self._slots(words, keys, first)
         start, size = self.ends[slot][which], (self.ends[slot + 1] - self.ends[slot])[which]
@@ -228,6 +235,9 @@ def write_shards(docs: DataFrame, path: str, tokenizer: str, end_id: int = 1, or
                     seq, held, tokens = seq + 1, [], 0
         if held:
             yield close()
+        held = []
+        encoder(tokenizer).forget()
+        W.release_memory()
 
     ranged.select("doc_id", "text").mapInArrow(shards, SHARD_SCHEMA).write.parquet(path)
 

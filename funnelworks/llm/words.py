@@ -47,6 +47,11 @@ def slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iter
         start = stop
 
 
+def release_memory() -> None:
+    """Give memory that Arrow keeps for later back to the system, as a Python worker outlives its task."""
+    pa.default_memory_pool().release_unused()
+
+
 @dataclass
 class Words:
     """Words of a run of texts: byte range of each in ``data``, and the first word of each text."""
@@ -83,12 +88,26 @@ class Words:
         raw = self.data.tobytes()
         return [raw[a:b].decode() for a, b in zip(self.start[which].tolist(), self.end[which].tolist())]
 
-    def folded(self) -> Words:
-        """The same words with A-Z in lower case, cut where an ASCII letter meets one of . , : ; ! ?"""
+    def holding(self, marked: np.ndarray) -> np.ndarray:
+        """Which words hold any byte marked in a table of 256."""
+        before = np.concatenate([[0], np.cumsum(marked[self.data], dtype=np.int64)])
+        return before[self.end] > before[self.start]
+
+    def folded(self, whole: np.ndarray | None = None) -> Words:
+        """The same words with A-Z in lower case, cut where an ASCII letter meets one of . , : ; ! ?
+
+        Words marked in ``whole`` stay as they are.
+        """
         data = FOLD[self.data]
         letter, mark = LETTER[data], MARK[data]
         cut = np.flatnonzero((letter[:-1] & mark[1:]) | (mark[:-1] & letter[1:])) + 1 if len(data) else self.start[:0]
         cut = cut[~np.isin(cut, self.first_bytes(), assume_unique=True)]
+        if whole is not None and whole.any():
+            edges = np.zeros(len(data) + 1, np.int8)
+            edges[self.start[whole]] += 1  # one text's last word may end where the next text's first begins
+            edges[self.end[whole]] -= 1
+            kept = np.cumsum(edges[:-1], dtype=np.int8).view(bool)
+            data, cut = np.where(kept, self.data, data), cut[~kept[cut]]
         start = np.sort(np.concatenate([self.start, cut]), kind="stable")
         end = np.sort(np.concatenate([self.end, cut]), kind="stable")
         return Words(data, start, end, np.searchsorted(start, self.bounds), self.bounds)

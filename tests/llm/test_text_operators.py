@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 import random
 import zlib
 from collections import Counter
+from fractions import Fraction
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from tokenizers import Tokenizer
@@ -108,6 +111,17 @@ def test_token_shards_read_back_exactly(spark, docs, rows, empty):
     assert wavelet.read_documents(spark.read.schema(shards.schema).parquet(nothing)).count() == 0
 
 
+def test_token_ids_of_any_text(spark):
+    """Random texts with combining marks, other scripts and special tokens are encoded as the tokenizer alone would."""
+    path, rng = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), random.Random(8)
+    pieces = ["H\u0331", "J\u030c", "T\u0308x", "W\u030a.", "Y\u030aA", "<|ENDOFTEXT|>", "<|endoftext|>", "A<|startoftext|>b", "<B.>", "\u0130I", "É,Été", "Straße.", "ΑΣ.", "Привет!", "水A.b", "I'M", "x.Y", "\u00a0", "\u2003Z", "e\u0301", "\ud55c\u1112\u1161", "4.5A"]
+    texts = ["".join(rng.choice(pieces + [" ", " ", "\n", chr(rng.randrange(0x21, 0x2fff)), chr(rng.randrange(0x41, 0x17f))]) for _ in range(rng.randrange(60))) for _ in range(400)]
+    encoder, tokenizer = wavelet.WordEncoder(path), Tokenizer.from_file(path)
+    ids, lengths = encoder.encode(pa.array(texts), 1)
+    found = np.split(ids, np.cumsum(lengths)[:-1])
+    assert [x.tolist() for x in found] == [[*tokenizer.encode(t, add_special_tokens=False).ids, 1] for t in texts]
+
+
 def test_wavelet_access_count_and_positions():
     ids = np.random.default_rng(1).integers(0, 300, 5000).astype(np.uint32)
     shard = wavelet.Shard(wavelet.pack(ids, np.array([1]), np.array([5000])))
@@ -138,6 +152,15 @@ def test_forward_pass_sums_all_segmentations():
     model = langid.Model(["xx"], keys[order], np.array(list(pieces.values()))[order][:, None], 2)
     expected = 0.1 * 0.2 * 0.1 + 0.1 * 0.3 + 0.3 * 0.1
     assert np.exp(model.word_scores(["ab"])[0, 0]) == pytest.approx(expected, rel=1e-4)
+    words = ["ab" * n + "a" * (n % 3) for n in (1, 3, 40, 100, 101, 600, 3000)] + ["", "b"]
+
+    def exact(word):  # over every end, the sum over all pieces that end there
+        reach, size = [Fraction(1)], len(word) + 1
+        for end in range(1, size + 1):
+            reach.append(reach[-1] * Fraction(1e-7) + sum(reach[end - n] * Fraction(pieces.get(("▁" + word)[end - n: end], 0)) for n in (1, 2) if n <= end))
+        return math.log(reach[-1].numerator) - math.log(reach[-1].denominator)
+
+    assert model.word_scores(words)[:, 0] == pytest.approx([exact(w) for w in words[:5]] + [model.word_scores([w])[0, 0] for w in words[5:7]] + [exact(w) for w in words[7:]], rel=1e-9)
 
 
 def test_shards_are_an_even_and_repeatable_shuffle(docs, rows, empty):
@@ -185,6 +208,30 @@ def test_mix_meets_targets(spark, empty):
     assert mixing.mix(empty).count() == 0
 
 
+def test_copies_without_id_are_spread_over_the_mix(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "BUCKET_ROWS", 100)
+    table = spark.createDataFrame([(None, "one copy", "s", i % 2) for i in range(900)] + [(i, f"text {i}", "s", 0) for i in range(300)], "doc_id long, text string, source string, part int")
+    found, again = (sorted((r.text, r.part, r.mix_passes, r.mix_times) for r in mixing.mix(table.repartition(n)).collect()) for n in (2, 5))
+    assert found == again and len({t for _, _, _, times in found for t in times}) > 1000
+
+
+CLASHING = ["n", "score", "lang_pred", "legible", "first_weight", "last_weight", "mix_start", "middle", "mix_key", "mix_time", "Slot", "_own0", "weight", "record", "word"]
+
+
+def test_any_extra_column_survives(spark, tmp_path):
+    rows = [(i, f"it is the story of the {prose(i, 40)}", "en" if i % 4 else "de", f"s{i % 3}", *[f"{c}{i}" for c in CLASHING]) for i in range(40)]
+    table = spark.createDataFrame(rows, ", ".join(["doc_id long", "text string", "lang string", "source string", *[f"{c} string" for c in CLASHING]]))
+    spark.createDataFrame([(1, prose(99, 20))], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    import corpus_pipeline
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, table, str(tmp_path))
+        assert kept.columns == table.columns, name
+        assert kept.count() and kept.distinct().exceptAll(table).count() == 0, name
+    taken = mixing.mix(table).collect()
+    assert all(r[c] == f"{c}{r.doc_id}" for r in taken for c in CLASHING)
+    assert sharding.shuffle_into_shards(table, 3).columns == [c for c in table.columns if c != "Slot"] + ["shard", "slot"]
+
+
 def test_mix_takes_odd_rows(docs, rows):
     mixed = mixing.mix(docs)
     assert mixed.count() == len(rows)
