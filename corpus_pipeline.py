@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelworks.llm import decontaminate, langid, mixing, simhash, wavelet
+from funnelworks.llm.columns import set_aside
 from funnelworks.llm.queries import held_out, table, tokenizer_file
 from funnelworks.sources.storage import Workspace
 
@@ -27,8 +28,9 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     model = langid.train(docs.where(~held_out()), tokenizer_file("piece_bpe_32k.model"))
     if not model.languages:
         return docs.where(langid.legible(F.col("text")))
+    docs, back = set_aside(docs, "text")
     judged = langid.identify(docs, model, keep=tuple(docs.columns))
-    return judged.where(f"lang_pred <> '{langid.UNKNOWN}' AND score >= {LEAST_LANGUAGE_SCORE}").select(*docs.columns)
+    return judged.where(f"lang_pred <> '{langid.UNKNOWN}' AND score >= {LEAST_LANGUAGE_SCORE}").select(*back)
 
 
 def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,7 +51,8 @@ def not_in_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def mixed_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that sources meet their target weights, in training order."""
-    return mixing.in_training_order(mixing.mix(docs))
+    docs, back = set_aside(docs, "doc_id", "text", "source")
+    return mixing.in_training_order(mixing.mix(docs)).select(*back)
 
 
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
