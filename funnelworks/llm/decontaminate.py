@@ -36,7 +36,7 @@ SIMILARITY = 0.8
 LEAST_WORDS = 5
 WALKS, SAMPLED = 6, 3
 ITEM_BYTES = 32 << 20
-LEAST_BYTES = 24  # of items under LEAST_WORDS; about five short words, or eight Chinese characters
+KEY_BYTES = (24, 12, 6, 3, 1)  # lengths of the beginnings by which items under LEAST_WORDS are found
 PIECE_BYTES = 1 << 20
 BETWEEN = "[\t-\r \u3000.,:;!?，。、：；！？]+"
 # Thai to Burmese, Khmer, kana, and Chinese characters: scripts that put no space between words.
@@ -114,29 +114,32 @@ class ShortItems:
         self.items: dict[bytes, list[int]] = {}
         for item, text in items.items():
             self.items.setdefault(text, []).append(item)
-        self.sizes: dict[bytes, set[int]] = {}
+        self.sizes: dict[int, dict[bytes, set[int]]] = {}  # by length of the beginning
         for text in self.items:
-            self.sizes.setdefault(text[:LEAST_BYTES], set()).add(len(text))
-        self.keys = np.unique(np.array([self._hashes(start)[0] for start in self.sizes], np.uint64))
+            key = next(k for k in KEY_BYTES if k <= len(text))
+            self.sizes.setdefault(key, {}).setdefault(text[:key], set()).add(len(text))
+        self.keys = {key: np.unique(np.array([self._hashes(start, key)[0] for start in starts], np.uint64)) for key, starts in self.sizes.items()}
 
     @staticmethod
-    def _hashes(text: bytes) -> np.ndarray:
-        return W.run_hashes(np.frombuffer(text, np.uint8).astype(np.uint64), LEAST_BYTES)
+    def _hashes(text: bytes, key: int) -> np.ndarray:
+        return W.run_hashes(np.frombuffer(text, np.uint8).astype(np.uint64), key)
 
     def find(self, texts: pa.Array) -> Iterator[tuple[int, int, int, int]]:
         """(text, item, first word, 0) for each item in each text, at its first place."""
         for nth, text in enumerate(plain(texts) if self.items else ()):
-            seen: set[int] = set()
-            for begin in range(0, len(text), PIECE_BYTES):
-                hashes = self._hashes(text[begin: begin + PIECE_BYTES + LEAST_BYTES - 1])
-                for at in (begin + np.flatnonzero(np.isin(hashes, self.keys))).tolist():
-                    for size in self.sizes.get(text[at: at + LEAST_BYTES], ()):
-                        whole = text[at: at + size]
-                        new = [i for i in self.items.get(whole, ()) if i not in seen]
-                        if new and not cuts_word(text[max(0, at - 4): at], whole) and not cuts_word(whole, text[at + size: at + size + 4]):
-                            seen.update(new)
-                            first = text.count(b" ", 0, at)
-                            yield from ((nth, i, first, 0) for i in new)
+            for key, starts in self.sizes.items():
+                missing = {whole for whole in self.items if next(k for k in KEY_BYTES if k <= len(whole)) == key}
+                for begin in range(0, len(text), PIECE_BYTES):
+                    hashes = self._hashes(text[begin: begin + PIECE_BYTES + key - 1], key)
+                    for at in (begin + np.flatnonzero(np.isin(hashes, self.keys[key]))).tolist() if missing else ():
+                        for size in starts.get(text[at: at + key], ()):
+                            whole = text[at: at + size]
+                            if whole in missing and not cuts_word(text[max(0, at - 4): at], whole) and not cuts_word(whole, text[at + size: at + size + 4]):
+                                missing.remove(whole)
+                                first = text.count(b" ", 0, at)
+                                yield from ((nth, i, first, 0) for i in self.items[whole])
+                        if not missing:
+                            break
 
 
 @dataclass
@@ -160,7 +163,7 @@ class Items:
                 found.setdefault(size, []).extend((int(runs[at]), item, at) for at in range(0, len(runs), size))
         parts = {size: tuple(np.array(column, kind) for column, kind in zip(zip(*sorted(rows)), (np.uint64, np.int64, np.int64))) for size, rows in found.items()}
         few = np.flatnonzero(np.diff(first) < LEAST_WORDS)
-        short = {int(i): text for i, text in zip(few, plain(texts.take(pa.array(few)))) if len(text) >= LEAST_BYTES}
+        short = {int(i): text for i, text in zip(few, plain(texts.take(pa.array(few)))) if text}
         return cls(np.array(ids.to_pylist(), np.int64), hashes, first, parts, ShortItems(short))
 
     @staticmethod

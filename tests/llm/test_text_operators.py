@@ -248,14 +248,14 @@ def test_rows_without_id_are_spread_and_reruns_agree(spark):
 
 def test_items_of_few_words_are_found_exactly(spark):
     # Questions and documents are made up for the test.
-    items = [(1, "水が沸騰する温度は何度ですか？"), (2, "Define photosynthesis, thermodynamics!"), (3, "the"), (4, "ประเทศไทยมีกี่จังหวัด"), (5, "水が沸騰する温度は何度でしょう")]
+    items = [(1, "水が沸騰する温度は何度ですか？"), (2, "Define photosynthesis, thermodynamics!"), (3, "the"), (4, "ประเทศไทยมีกี่จังหวัด"), (5, "水が沸騰する温度は何度でしょう"), (6, "..."), (7, "Why not?")]
     texts = ["前の文。次の質問です水が沸騰する温度は何度ですかと聞いた。", "Now define Photosynthesis\n thermodynamics.", "the undefine photosynthesis thermodynamics", "Define photosynthesis thermodynamicss",
-             "x " * 700_000 + "ถามว่าประเทศไทยมีกี่จังหวัดครับ", None, ""]
+             "x " * 700_000 + "ถามว่าประเทศไทยมีกี่จังหวัดครับ", None, "", "And, why NOT at all"]
     table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     found = decontaminate.leaks(table, benchmark).collect()
-    assert sorted(map(tuple, found)) == [(0, 1, 1, 0), (1, 2, 1, 0), (4, 4, 700_000, 0)]
-    assert {r.doc_id for r in decontaminate.without_leaks(table, benchmark).collect()} == {2, 3, 5, 6}
+    assert sorted(map(tuple, found)) == [(0, 1, 1, 0), (1, 2, 1, 0), (2, 3, 0, 0), (4, 4, 700_000, 0), (7, 7, 1, 0)]
+    assert {r.doc_id for r in decontaminate.without_leaks(table, benchmark).collect()} == {3, 5, 6}
 
 
 def test_leaks_are_found_through_edits(spark, docs, empty):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -46,6 +48,32 @@ def test_a_title_may_lack_its_end_tag():
     assert main_text("<title>T<p>It is told.") == main_text("<head><title>T<meta><body>It is told.") == "It is told."
 
 
+TOLD = "It was the first of the days in which all of them met."
+
+
+@pytest.mark.parametrize("html, text", [
+    (f"<form action=x><input type=hidden><input name=q><div><article><p>{TOLD}</p></article></div>{'<p>' + TOLD + '</p>'}{'<i>more words</i> ' * 60}</form>", TOLD),
+    (f"<form><input type=hidden name=state><div><p>{TOLD}</p></div></form>", TOLD),
+    (f"<p>{TOLD}</p><form><p>Write to us if there is a thing that you want to know.</p><input><textarea></textarea></form>", TOLD),
+    (f"<nav><a href=x>Home</a><article><p>{TOLD}</p></article>", TOLD),
+    (f"<article><p>{TOLD}</p></article><aside><article><p>This is one of the things that are at the side.</p></article></aside>", TOLD),
+    (f"<article><h2 id=comments>Comments</h2><p>{TOLD}</p><h2 id='login'>Login</h2><p>{TOLD}</p></article>", f"Comments\n{TOLD}\nLogin\n{TOLD}"),
+    (f"<article><p class='share-price'>{TOLD}</p></article>", TOLD),
+    ("<p>It is <math><mi>x</mi><mo>=</mo><semantics><mn>2</mn><annotation>x=2</annotation></semantics></math> for all of them.</p>", "It is x=2 for all of them."),
+    (f"<div id=comments><article><p>{TOLD}</p></article></div>", ""),
+    (f"<p>{TOLD}</p>3 &lt; 4 < 5 <b unfinished", f"{TOLD}\n3 < 4 < 5"),
+])
+def test_marked_parts_and_furniture(html, text):
+    assert main_text(html) == text
+
+
+@pytest.mark.parametrize("broken", ["<a ", "<div", "<div></span>", "<b><div></b>", "</p><p>", "<nav>", "<form><input>", "<x y='", "&lt", "<!-", "<p>a"])
+def test_long_broken_pages_are_read_in_one_go(broken):
+    start = time.process_time()
+    main_text(broken * (1_000_000 // len(broken)))
+    assert time.process_time() - start < 5
+
+
 def test_short_blocks_follow_their_neighbours():
     text = "It is one of the many things that are to be said for it."
     links = '<a href="x">all the links of a list</a>'
