@@ -232,9 +232,9 @@ def leaks(docs: DataFrame, benchmark: DataFrame, recall: float = 0.99) -> DataFr
     where a document holds its words with at most a fifth as many word edits as it
     has words; case and the marks . , : ; ! ? do not count. start_word is about
     where its closest match begins. Items under five words are found only without
-    edits, and only from LEAST_BYTES on: shorter ones are phrases that any text may
-    hold. Items without id take no part, nor do texts that are NULL. Repeated documents each return their rows,
-    repeated items one. Empty tables return no rows.
+    edits, so take those out of the benchmark that any text may hold. Items without
+    id take no part, nor do texts that are NULL or hold only marks. Repeated documents
+    each return their rows, repeated items one. Empty tables return no rows.
     """
     spark, found = docs.sparkSession, None
     for items in _item_blocks(benchmark):
