@@ -18,6 +18,11 @@ from funnelworks.llm.queries import held_out, table, tokenizer_file
 from funnelworks.sources.storage import Workspace
 
 LEAST_LANGUAGE_SCORE = 0.5
+BATCH_ROWS = 1000  # whole documents sent to a Python worker at a time; Spark's default suits shorter rows
+
+
+def _small_batches(spark: SparkSession) -> None:
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -25,6 +30,7 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     Where no document teaches a language, every text with a letter stays.
     """
+    _small_batches(spark)
     model = langid.train(docs.where(~held_out()), tokenizer_file("piece_bpe_32k.model"))
     if not model.languages:
         return docs.where(langid.legible(F.col("text")))
@@ -35,6 +41,7 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group of near duplicates: that with the least doc_id, or any if none has one."""
+    _small_batches(spark)
     space = Workspace(spark, "near-duplicates")
     # Ids may be missing or shared, so rows go by a number. It is stored, as it could differ each time it is given.
     rows = space.store(docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*docs.columns).alias("record")), "rows")
@@ -46,6 +53,7 @@ def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def not_in_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
+    _small_batches(spark)
     return decontaminate.without_leaks(docs, table(spark, sf_dir, "benchmark"))
 
 
@@ -60,6 +68,7 @@ def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     The order is that of the written files. Documents that come from no file are taken by doc_id.
     """
+    _small_batches(spark)
     path = Workspace(spark, "training-tokens").folder("shards")
     order: tuple[str, ...] = ("doc_id",)
     if docs.inputFiles():
