@@ -83,9 +83,10 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 10 nearest other vectors to every hundredth one."""
     rows = table(spark, data_dir, "embeddings").where(neighbours.usable("embedding")) \
         .select(F.col("vec_id").alias("id"), F.col("embedding").cast("array<double>").alias("vector"))
-    index = Workspace(spark, "neighbours").store(neighbours.build_index(rows, most=11), "index")
+    pivots = neighbours.draw_pivots(rows, neighbours.SHARD_VECTORS)
+    index = Workspace(spark, "neighbours").store(neighbours.build_index(rows, pivots, most=11), "index")
     queries = rows.where("id % 100 = 0").withColumnRenamed("id", "query_id")
-    return neighbours.search(index, queries, k=10).withColumnRenamed("id", "vec_id")
+    return neighbours.search(index, queries, pivots, k=10).withColumnRenamed("id", "vec_id")
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

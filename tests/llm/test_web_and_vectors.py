@@ -105,10 +105,11 @@ def test_neighbours_reach_the_exact_ones(spark):
     odd = [(5000, None), (5001, [0.0] * 24), (5002, [float("nan")] * 24), (5003, [None, 1.0]), (5004, [1.0, 2.0]), rows[3]]
     table = spark.createDataFrame(rows + odd, "id long, vector array<double>").where(neighbours.usable("vector"))
     assert table.count() == 3002
-    index = neighbours.build_index(table, most=11, shard_vectors=1000)
+    pivots = neighbours.draw_pivots(table, 500)
+    index = neighbours.build_index(table, pivots, most=11, shard_vectors=500)
     queries = table.where("id % 50 = 0 OR id = 5004").select(F.col("id").alias("query_id"), "vector")
     found: dict[int, list] = {}
-    for r in neighbours.search(index, queries, k=10).orderBy("query_id", "rank").collect():
+    for r in neighbours.search(index, queries, pivots, k=10).orderBy("query_id", "rank").collect():
         found.setdefault(r.query_id, []).append(r.id)
     assert 5004 not in found
     hits = 0
@@ -118,3 +119,25 @@ def test_neighbours_reach_the_exact_ones(spark):
         hits += len(set(exact) & set(found[q]))
     assert hits >= 0.95 * 600
     assert found[150] == [7, *range(100, 109)]
+
+
+@pytest.mark.parametrize("scale", [1e-25, 1e20])
+def test_neighbours_of_tiny_and_huge_vectors(spark, scale):
+    vectors = np.random.default_rng(6).normal(size=(200, 6)) * scale
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "id long, vector array<double>")
+    pivots = neighbours.draw_pivots(table, 50)
+    found = neighbours.search(neighbours.build_index(table, pivots, 11, 50), table.where("id < 9").withColumnRenamed("id", "query_id"), pivots, k=10).collect()
+    for q in range(9):
+        far = np.sqrt(((vectors - vectors[q]) ** 2).sum(axis=1))
+        assert [r.id for r in sorted(found, key=lambda r: r["rank"]) if r.query_id == q] == [i for i in np.argsort(far) if i != q][:10]
+
+
+def test_neighbours_in_an_empty_table(spark):
+    nothing = spark.createDataFrame([], "id long, vector array<double>")
+    pivots = neighbours.draw_pivots(nothing, 50)
+    assert neighbours.search(neighbours.build_index(nothing, pivots, 11), nothing.withColumnRenamed("id", "query_id"), pivots, k=10).count() == 0
+
+
+def test_urls_of_an_empty_table(spark):
+    rules = spark.createDataFrame([("org", "/", "allow")], "host string, path string, verdict string")
+    assert urls.judge(spark.createDataFrame([], "page_id long, url string"), rules).count() == 0
