@@ -236,7 +236,6 @@ def write_shards(docs: DataFrame, path: str, tokenizer: str, end_id: int = 1, or
         if held:
             yield close()
         held = []
-        encoder(tokenizer).forget()
         W.release_memory()
 
     ranged.select("doc_id", "text").mapInArrow(shards, SHARD_SCHEMA).write.parquet(path)
