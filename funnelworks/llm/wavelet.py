@@ -46,7 +46,7 @@ class WordEncoder:
     marks, which some small letters join and capitals don't, and in special tokens.
     """
 
-    def __init__(self, path: str, memo: int = 500_000):
+    def __init__(self, path: str, memo: int = 1_500_000):
         self.tokenizer = Tokenizer.from_file(path)
         self.memo = memo
         self.exact = np.arange(256) >= 0xCC  # in UTF-8, characters from U+0300 on, where combining marks begin

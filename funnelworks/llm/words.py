@@ -89,9 +89,10 @@ class Words:
         return [raw[a:b].decode() for a, b in zip(self.start[which].tolist(), self.end[which].tolist())]
 
     def holding(self, marked: np.ndarray) -> np.ndarray:
-        """Which words hold any byte marked in a table of 256."""
-        before = np.concatenate([[0], np.cumsum(marked[self.data], dtype=np.int64)])
-        return before[self.end] > before[self.start]
+        """Which words hold any byte marked in a table of 256, white space excepted."""
+        found = np.zeros(len(self.start), bool)
+        found[np.searchsorted(self.start, np.flatnonzero(marked[self.data]), "right") - 1] = True
+        return found
 
     def folded(self, whole: np.ndarray | None = None) -> Words:
         """The same words with A-Z in lower case, cut where an ASCII letter meets one of . , : ; ! ?
@@ -103,11 +104,10 @@ class Words:
         cut = np.flatnonzero((letter[:-1] & mark[1:]) | (mark[:-1] & letter[1:])) + 1 if len(data) else self.start[:0]
         cut = cut[~np.isin(cut, self.first_bytes(), assume_unique=True)]
         if whole is not None and whole.any():
-            edges = np.zeros(len(data) + 1, np.int8)
-            edges[self.start[whole]] += 1  # one text's last word may end where the next text's first begins
-            edges[self.end[whole]] -= 1
-            kept = np.cumsum(edges[:-1], dtype=np.int8).view(bool)
-            data, cut = np.where(kept, self.data, data), cut[~kept[cut]]
+            size = self.end[whole] - self.start[whole]
+            kept = np.repeat(self.start[whole] - np.cumsum(size) + size, size) + np.arange(size.sum())
+            data[kept] = self.data[kept]
+            cut = cut[~whole[np.searchsorted(self.start, cut, "right") - 1]]
         start = np.sort(np.concatenate([self.start, cut]), kind="stable")
         end = np.sort(np.concatenate([self.end, cut]), kind="stable")
         return Words(data, start, end, np.searchsorted(start, self.bounds), self.bounds)
