@@ -134,7 +134,7 @@ def test_quality_of_held_out_texts(spark):
     assert quality.train(described.where("label IS NULL")) is None
     assert {r.score for r in quality.score(described, None).collect()} == {0.5}
     one = quality.train(described.where("doc_id = 1"))
-    assert {round(r.score, 3) for r in quality.score(described, one).collect()} <= {round(2 / 3, 3)}
+    assert {round(r.score, 3) for r in quality.score(described, one).collect()} == {0.75}
 
 
 def test_isotonic_curve_rises_and_keeps_the_mean():
