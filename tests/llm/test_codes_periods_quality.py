@@ -7,7 +7,6 @@ import random
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from funnelworks.llm import codes, periods, quality
 from funnelworks.sources.storage import Workspace
