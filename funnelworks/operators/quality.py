@@ -9,8 +9,6 @@ final aggregate forms every percentage. Reports never fail a run.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
