@@ -15,7 +15,9 @@ from funnelworks.operators import causes, forecast, shrinkage, summaries, templa
 from funnelworks.operators import funnel as operators_funnel
 from funnelworks.plans import analyses, funnel
 from funnelworks.plans import reference_sql as R
-from funnelworks.streaming import progress
+from funnelworks.sources.storage import new_workspace
+from funnelworks.sources.tables import RAW_PAGES_SCHEMA, WEB_SESSIONS_SCHEMA
+from funnelworks.streaming import jobs, progress
 from tests.conftest import duck
 
 DAY = dt.timedelta(days=1)
@@ -197,3 +199,26 @@ def test_news_keeps_every_row_that_can_matter():
                 times = [progress.NEVER] * 4
             log += progress.news(rows[a: a + 3], times)
         assert reached(log) == reached(rows)
+
+
+def test_progress_drops_idle_users_and_counts_their_late_rows(spark):
+    """The live state is one table without idle users; a user's late row still moves their progress after a restart."""
+    root, pages = new_workspace(spark, "progress-test"), spark.createDataFrame([(k, f"/{k}", k, "s") for k in range(1, 5)], RAW_PAGES_SCHEMA)
+    folders, start = jobs.StreamFolders(f"{root}/job"), dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+
+    def land(*rows):
+        """Rows (user, step, hour of the event, day of receipt), made up for the test."""
+        spark.createDataFrame([(f"s{r}", user, f"/{step}", None, 9, False, False, f"2024-01-01 {hour:02}:00:00", None, 1, start + day * DAY)
+                               for r, (user, step, hour, day) in enumerate(rows)], WEB_SESSIONS_SCHEMA).coalesce(1).write.mode("append").parquet(f"{root}/landing")
+        out = progress.run_funnel_progress(jobs.session_stream(spark, f"{root}/landing"), pages, folders)
+        return {r.user_id: (r.entered_ts.hour, r.furthest_step, r.reached_ts.hour) for r in out.collect()}
+
+    def live(epoch):
+        return {r.user_id: (r.t1, r.t2) for r in spark.read.parquet(f"{folders.table('funnel_progress_live')}/{epoch % 2}").collect()}
+
+    assert land(("idle", 1, 5, 0), ("idle", 2, 4, 0), ("idle", 2, 9, 0), ("busy", 1, 3, 0)) == {"idle": (5, 2, 9), "busy": (3, 1, 3)}
+    assert set(live(0)) == {"idle", "busy"}
+    assert land(("busy", 2, 2, 30), ("busy", 1, 8, 30)) == {"idle": (5, 2, 9), "busy": (3, 1, 3)}
+    assert set(live(1)) == {"busy"}
+    assert land(("idle", 1, 3, 31), ("busy", 1, 1, 31)) == {"idle": (3, 2, 4), "busy": (1, 2, 2)}
+    assert set(live(2)) == {"idle", "busy"}
