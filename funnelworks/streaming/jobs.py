@@ -169,8 +169,9 @@ def run_hourly_sessions(sessions: DataFrame, folders: StreamFolders, lateness: s
     end by the allowance; rows for an hour already closed are dropped by
     the watermark, which keeps the state to the open hours only.
     """
-    event_time = utc_instant(parse_event_ts(F.col("ts")))
-    timed = sessions.where(event_time.isNotNull()).select(F.least(event_time, "received_at").alias("event_time"), "converted")
+    event_ts = parse_event_ts(F.col("ts"))
+    # The filter takes the parsed time itself: a filter would parse the text anew for every part of the instant.
+    timed = sessions.where(event_ts.isNotNull()).select(F.least(utc_instant(event_ts), "received_at").alias("event_time"), "converted")
     hourly = (timed.withWatermark("event_time", lateness)
               .groupBy(F.window("event_time", "1 hour").alias("hour"))
               .agg(F.count(F.lit(1)).alias("sessions"), F.count_if(F.col("converted")).alias("conversions"))
