@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from funnelworks.functions import percent, round_half_away, utc_instant, wall_clock
 from funnelworks.operators import sequence
-from funnelworks.operators.joins import page_steps
+from funnelworks.operators.joins import bounded_broadcast, page_steps
+from funnelworks.sources.storage import Workspace
 
 
 def conversion_change_drivers(stepped: DataFrame) -> DataFrame:
@@ -78,9 +79,16 @@ def page_repairs(silver: DataFrame, pages: DataFrame) -> DataFrame:
 
 
 def with_repaired_pages(silver: DataFrame, repairs: DataFrame) -> DataFrame:
-    """Silver rows with every repairable path replaced."""
-    found = repairs.where("repaired_page IS NOT NULL").select("page", "repaired_page")
-    return silver.join(found, "page", "left").withColumn("page", F.coalesce("repaired_page", "page")).drop("repaired_page")
+    """Silver rows with every repairable path replaced.
+
+    Rows are matched by plain form. Only one known page has it, which so stays as it is, and there are no
+    more such forms than known pages, however many paths are orphaned. So the rows need not be dealt
+    out by path, which would bring all rows of a popular page to one task.
+    """
+    forms = repairs.where("repaired_page IS NOT NULL").select(plain_path(F.col("page")).alias("_plain"), "repaired_page").distinct()
+    forms = bounded_broadcast(Workspace(silver.sparkSession, "page-repairs").store(forms, "forms"))
+    return silver.withColumn("_plain", plain_path(F.col("page"))).join(forms, "_plain", "left") \
+        .withColumn("page", F.coalesce("repaired_page", "page")).drop("_plain", "repaired_page")
 
 
 def abandoned_checkouts(stepped: DataFrame, latest_micros: int) -> DataFrame:

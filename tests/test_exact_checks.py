@@ -4,6 +4,7 @@ silver content, key enforcement, the column profile and the Markov chain."""
 import numpy as np
 from pyspark.sql import functions as F
 
+from funnelworks.operators import causes
 from funnelworks.plans import analyses, core, funnel
 from funnelworks.plans import reference_sql as R
 from tests.conftest import assert_same_bag, duck
@@ -82,3 +83,17 @@ def test_markov_chain_matches_exact_solution(spark, sf01):
         assert abs(rows[s]["removed_probability"] - removed[s]) < 1e-6
         assert abs(rows[s]["removal_effect"] - effects[s]) < 1e-6
         assert abs(rows[s]["share"] - effects[s] / total) < 1e-6
+
+
+def test_path_repairs_do_not_gather_a_page_in_one_task(spark):
+    pages = spark.createDataFrame([("/a",), ("/b",), ("/B",), ("/",)], "page string").selectExpr("*", "1 AS funnel_step")
+    paths = ["/a", "/A/?x=1", "/a#top", "/b", "/b/", "//", "/new", "", None]
+    silver = spark.createDataFrame([(i, p, False) for i, p in enumerate(paths)], "id int, page string, converted boolean")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        repaired = causes.with_repaired_pages(silver, causes.page_repairs(silver, pages))
+        assert "hashpartitioning" not in repaired._jdf.queryExecution().executedPlan().toString()
+        assert [r.page for r in repaired.orderBy("id").collect()] == ["/a", "/a", "/a", "/b", "/b/", "/", "/new", "", None]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
